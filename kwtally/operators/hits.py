@@ -12,13 +12,16 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kwtally.functions.text import DEFAULT_KEYWORDS, clean_keywords, tokens
+from kwtally.functions.text import DEFAULT_KEYWORDS, clean_keywords, may_hold_keyword, tokens
 from kwtally.sources.lines import LINE_KEY
 
 # Keyword sets larger than this are matched by a join instead of an IN list
 # compiled into the plan.
 INLINE_KEYWORD_LIMIT = 10_000
 
+# Up to this many keywords, lines are first screened for keyword substrings.
+PREFILTER_LIMIT = 64
+
 
 def keyword_list(keywords: Iterable[str | None] | None) -> list[str]:
     """Clean a keyword list; fail when nothing could ever match."""
@@ -36,15 +39,19 @@ def keyword_filter(corpus: DataFrame, keywords: Iterable[str] | None = None) ->
     """Hits per line and keyword: ``path, offset, entity, keyword, hits``.
 
     Each token keeps its position in the line, so copies of a line (rows
-    sharing ``path`` and ``offset``) yield the same ``(position)`` values and
+    sharing ``path`` and ``offset``) yield the same positions and
     ``count_distinct`` counts every occurrence once. The aggregation is keyed
     by the line, so a very large file or entity spreads over all tasks.
 
     A corpus without a line key (a plain table where every row counts) gets
-    one row per hit with ``hits = 1`` instead.
+    one row per hit with ``hits = 1`` instead. Lines that cannot hold a
+    keyword are dropped before tokenizing (see ``may_hold_keyword``).
     """
     words = keyword_list(keywords)
     keyed = all(c in corpus.columns for c in LINE_KEY)
+    screen = may_hold_keyword("line", words) if len(words) <= PREFILTER_LIMIT else None
+    if screen is not None:
+        corpus = corpus.where(screen)
     if not keyed:
         return (
             corpus.select("entity", F.explode(tokens("line")).alias("token"))

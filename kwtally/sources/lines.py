@@ -21,6 +21,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than the cluster has task slots.
+
+    Tokenizing is CPU-bound, so a table stored in a few large row groups
+    would leave most cores idle. Such a scan is small by construction (a
+    large table has many splits), so the round-robin shuffle it costs is
+    small; a scan with enough partitions is returned untouched.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def captured_lines(page_lines: DataFrame, keep_hidden: bool = False) -> DataFrame:
     """Corpus of captured lines ``(path, offset, entity, line)``.
 
@@ -30,7 +44,7 @@ def captured_lines(page_lines: DataFrame, keep_hidden: bool = False) -> DataFram
     Copies of a line are kept here and removed by the operators that count,
     at the point where the data is smallest.
     """
-    lines = page_lines.select(
+    lines = spread(page_lines.select("path", "offset", "line")).select(
         "path",
         "offset",
         entity_of_path("path").alias("entity"),
@@ -73,9 +87,10 @@ def text_corpus(table: DataFrame, entity: str, text: str) -> DataFrame:
 
     Rows whose entity is null are dropped; null text gives no tokens.
     """
-    return table.select(F.col(entity).alias("entity"), F.col(text).alias("line")).where(
+    corpus = table.select(F.col(entity).alias("entity"), F.col(text).alias("line")).where(
         F.col("entity").isNotNull()
     )
+    return spread(corpus)
 
 
 def with_folder(corpus: DataFrame) -> DataFrame:
