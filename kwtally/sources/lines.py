@@ -27,8 +27,10 @@ def spread(df: DataFrame) -> DataFrame:
     Tokenizing is CPU-bound, so a table stored in a few large row groups
     would leave most cores idle. Such a scan is small by construction (a
     large table has many splits), so the round-robin shuffle it costs is
-    small; a scan with enough partitions is returned untouched.
+    small; a scan with enough partitions, or a stream, is returned untouched.
     """
+    if df.isStreaming:
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
