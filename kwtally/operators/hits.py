@@ -40,8 +40,8 @@ def keyword_filter(corpus: DataFrame, keywords: Iterable[str] | None = None) ->
 
     Each token keeps its position in the line, so copies of a line (rows
     sharing ``path`` and ``offset``) yield the same positions and
-    ``count_distinct`` counts every occurrence once. The aggregation is keyed
-    by the line, so a very large file or entity spreads over all tasks.
+    ``count_distinct`` counts every occurrence once. The hits are hashed on
+    the line key, so a very large file or entity spreads over all tasks.
 
     A corpus without a line key (a plain table where every row counts) gets
     one row per hit with ``hits = 1`` instead. Lines that cannot hold a
@@ -64,8 +64,19 @@ def keyword_filter(corpus: DataFrame, keywords: Iterable[str] | None = None) ->
         .select(*LINE_KEY, "entity", "pos", F.lower("token").alias("keyword"))
         .where(F.col("keyword").isin(words))
     )
-    return found.groupBy(*LINE_KEY, "entity", "keyword").agg(
-        F.count_distinct("pos").alias("hits")
+    return _per_line(found)
+
+
+def _per_line(found: DataFrame) -> DataFrame:
+    """Count each line's distinct hit positions per keyword.
+
+    Hashing the hits on the line key satisfies both steps of the distinct
+    count, so the hits cross the network once.
+    """
+    return (
+        found.repartition(*LINE_KEY)
+        .groupBy(*LINE_KEY, "entity", "keyword")
+        .agg(F.count_distinct("pos").alias("hits"))
     )
 
 
@@ -84,6 +95,4 @@ def keyword_table_hits(corpus: DataFrame, keywords: DataFrame) -> DataFrame:
     found = exploded.join(words, "keyword", "left_semi")
     if not keyed:
         return found.select("entity", "keyword", F.lit(1).cast("long").alias("hits"))
-    return found.groupBy(*LINE_KEY, "entity", "keyword").agg(
-        F.count_distinct("pos").alias("hits")
-    )
+    return _per_line(found)

@@ -28,13 +28,17 @@ def spread(df: DataFrame) -> DataFrame:
     would leave most cores idle. Such a scan is small by construction (a
     large table has many splits), so the round-robin shuffle it costs is
     small; a scan with enough partitions, or a stream, is returned untouched.
+    Captured lines are hashed on their line key, which the removal of copies
+    downstream reuses instead of shuffling again.
     """
     if df.isStreaming:
         return df
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    if all(c in df.columns for c in LINE_KEY):
+        return df.repartition(slots, *LINE_KEY)
+    return df.repartition(slots)
 
 
 def captured_lines(page_lines: DataFrame, keep_hidden: bool = False) -> DataFrame:
