@@ -80,29 +80,6 @@ def is_hidden(entity: Column | str) -> Column:
     return entity.startswith("_") | entity.startswith(".")
 
 
-# Letters whose lower case depends on the letters around them (Greek final
-# sigma). Keywords holding them are matched without the line pre-filter.
-_CONTEXT_CASED = {"σ", "ς"}
-
-
-def may_hold_keyword(line: Column | str, keywords: Iterable[str]) -> Column | None:
-    """A cheap test that is true for every line holding a hit of ``keywords``.
-
-    Unicode default lower-casing maps each character on its own, except
-    Greek sigma, so a token whose lower case is a keyword leaves that keyword
-    inside the lower-cased line. Lines failing the test need no tokenizing.
-    Returns None when the test would not be exact for these keywords.
-    """
-    words = list(keywords)
-    if not words or any(set(w) & _CONTEXT_CASED for w in words):
-        return None
-    low = F.lower(F.col(line) if isinstance(line, str) else line)
-    test = low.contains(words[0])
-    for word in words[1:]:
-        test = test | low.contains(word)
-    return test
-
-
 def clean_keywords(keywords: Iterable[str | None]) -> list[str]:
     """Lower-case and de-duplicate keywords, dropping those that cannot match.
 

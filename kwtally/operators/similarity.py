@@ -24,8 +24,24 @@ from pyspark.sql import functions as F
 from kwtally.functions.text import clean_keywords
 from kwtally.sources.storage import checkpoint_dir
 
-# Cell sides of the successive grids; the last one covers every unit vector.
-GRID_SIDES = (1 / 512, 1 / 64, 1 / 8, 1.0)
+# Finest cell side ever used, and how much each coarser grid grows.
+FINEST_SIDE = 1 / 4096
+GROWTH = 8
+
+
+def grid_sides(points: int) -> list[float]:
+    """Cell sides of the successive grids for ``points`` points.
+
+    The first grid holds about one point per cell of the unit sphere's
+    positive part; each next grid is ``GROWTH`` times coarser, and the last
+    one (side 1) covers every unit vector.
+    """
+    side = max(FINEST_SIDE, 0.5 * max(points, 1) ** (-1 / 3))
+    sides = []
+    while side < 0.5:
+        sides.append(side)
+        side *= GROWTH
+    return sides + [1.0]
 
 # Digits kept when deciding that two unit vectors point the same way.
 DIRECTION_DIGITS = 12
@@ -62,6 +78,7 @@ def similar_entities(counts: DataFrame, keywords: Sequence[str], k: int = 3) ->
     vec = profile_vectors(counts, keywords)
     udims = [f"u{i}" for i in range(dims)]
     vec = vec.withColumn("dir", F.array(*[F.round(c, DIRECTION_DIGITS) for c in udims]))
+    vec = vec.select("entity", "dir", *udims).checkpoint(eager=True)
     # One point per direction, carrying its `keep` smallest names.
     names = (
         vec.select("dir", "entity")
@@ -72,12 +89,13 @@ def similar_entities(counts: DataFrame, keywords: Sequence[str], k: int = 3) ->
     )
     points = vec.groupBy("dir").agg(*[F.first(c).alias(c) for c in udims]).join(names, "dir")
     points = points.checkpoint(eager=True)
+    sides = grid_sides(points.count())
 
     offsets = [list(d) for d in itertools.product((-1, 0, 1), repeat=dims)]
     open_points = points.select("dir", *udims)
     finals: list[DataFrame] = []
-    for level, side in enumerate(GRID_SIDES):
-        last = level == len(GRID_SIDES) - 1
+    for level, side in enumerate(sides):
+        last = level == len(sides) - 1
         cell = F.array(*[F.floor(F.col(c) / F.lit(side)).cast("long") for c in udims])
         placed = points.select(
             F.col("dir").alias("cdir"), *[F.col(c).alias(f"c{c}") for c in udims], "names", cell.alias("cell")
@@ -107,18 +125,15 @@ def similar_entities(counts: DataFrame, keywords: Sequence[str], k: int = 3) ->
         )
         # Distance within one cell side  <=>  similarity >= 1 - side^2 / 2.
         near = F.lit(1.0 - side * side / 2.0)
-        status = best.groupBy("dir").agg(
-            F.count(F.when(F.col("similarity") >= near, 1)).alias("_near")
-        )
-        if last:
-            done_dirs = status.select("dir")
-        else:
-            done_dirs = status.where(F.col("_near") >= keep).select("dir")
-        done_dirs = done_dirs.checkpoint(eager=True)
-        finals.append(best.join(done_dirs, "dir", "left_semi").select("dir", "other", "similarity", "_r"))
+        per_dir = Window.partitionBy("dir")
+        flagged = best.withColumn(
+            "_done", F.lit(last) | (F.count(F.when(F.col("similarity") >= near, 1)).over(per_dir) >= keep)
+        ).checkpoint(eager=True)
+        done = flagged.where("_done")
+        finals.append(done.select("dir", "other", "similarity", "_r"))
         if last:
             break
-        open_points = open_points.join(done_dirs, "dir", "left_anti").checkpoint(eager=True)
+        open_points = open_points.join(done.select("dir").distinct(), "dir", "left_anti")
 
     ranked = finals[0]
     for more in finals[1:]:
