@@ -30,8 +30,12 @@ BYTE_ORDER_MARK = "﻿"
 _SEPARATORS = set(DELIMITERS) | {"\r", "\n"}
 
 
+# A run of separators; splitting on it leaves the tokens between the runs.
+SEPARATOR_RUN = r'[ .:;\-_,+#&<>\[\]()/\\"\r\n]+'
+
+
 def tokens(text: Column | str) -> Column:
-    """Array of the tokens of ``text``; null text gives an empty array."""
+    """Array of exactly the tokens of ``text``; null text gives an empty array."""
     text = F.col(text) if isinstance(text, str) else text
     return F.coalesce(
         F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), F.lit(0)),
@@ -39,6 +43,18 @@ def tokens(text: Column | str) -> Column:
     )
 
 
+def token_pieces(text: Column | str) -> Column:
+    """The tokens of ``text`` with an empty piece where it starts or ends with a separator.
+
+    Splitting on separator runs is cheaper than extracting matches, and the
+    empty pieces can never equal a keyword; callers that count tokens drop
+    them. Positions are the same for every copy of a line. Null text gives
+    an empty array.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(F.split(text, SEPARATOR_RUN), F.array().cast("array<string>"))
+
+
 def strip_bom(line: Column | str, offset: Column | str) -> Column:
     """Drop a byte order mark that opens a file (the line at offset 0)."""
     line = F.col(line) if isinstance(line, str) else line

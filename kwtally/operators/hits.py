@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kwtally.functions.text import DEFAULT_KEYWORDS, clean_keywords, tokens
+from kwtally.functions.text import DEFAULT_KEYWORDS, clean_keywords, token_pieces
 from kwtally.sources.lines import LINE_KEY
 
 # Keyword sets larger than this are matched by a join instead of an IN list
@@ -47,13 +47,13 @@ def keyword_filter(corpus: DataFrame, keywords: Iterable[str] | None = None) ->
     keyed = all(c in corpus.columns for c in LINE_KEY)
     if not keyed:
         return (
-            corpus.select("entity", F.explode(tokens("line")).alias("token"))
+            corpus.select("entity", F.explode(token_pieces("line")).alias("token"))
             .select("entity", F.lower("token").alias("keyword"))
             .where(F.col("keyword").isin(words))
             .withColumn("hits", F.lit(1).cast("long"))
         )
     found = (
-        corpus.select(*LINE_KEY, "entity", F.posexplode(tokens("line")).alias("pos", "token"))
+        corpus.select(*LINE_KEY, "entity", F.posexplode(token_pieces("line")).alias("pos", "token"))
         .select(*LINE_KEY, "entity", "pos", F.lower("token").alias("keyword"))
         .where(F.col("keyword").isin(words))
     )
@@ -83,7 +83,7 @@ def keyword_table_hits(corpus: DataFrame, keywords: DataFrame) -> DataFrame:
     keyed = all(c in corpus.columns for c in LINE_KEY)
     cols = [*LINE_KEY, "entity"] if keyed else ["entity"]
     exploded = corpus.select(
-        *cols, F.posexplode(tokens("line")).alias("pos", "token")
+        *cols, F.posexplode(token_pieces("line")).alias("pos", "token")
     ).select(*cols, "pos", F.lower("token").alias("keyword"))
     found = exploded.join(words, "keyword", "left_semi")
     if not keyed:

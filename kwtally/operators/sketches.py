@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kwtally.functions.text import tokens
+from kwtally.functions.text import token_pieces
 
 # Relative standard deviation asked of HyperLogLog++: 2% keeps nineteen in
 # twenty estimates within 5% and all of them far inside 15%.
@@ -19,7 +19,8 @@ def approx_distinct_tokens(corpus: DataFrame, rsd: float = DISTINCT_RSD) -> Data
     each task folds its tokens into one fixed-size HyperLogLog++ sketch per
     entity and only the sketches are merged.
     """
-    toks = corpus.select("entity", F.explode(tokens("line")).alias("token"))
+    toks = corpus.select("entity", F.explode(token_pieces("line")).alias("token"))
+    toks = toks.where(F.col("token") != "")
     return toks.groupBy("entity").agg(
         F.approx_count_distinct(F.lower("token"), rsd).cast("long").alias("est_distinct")
     )

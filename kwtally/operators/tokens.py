@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kwtally.functions.text import tokens
+from kwtally.functions.text import token_pieces, tokens
 from kwtally.sources.lines import LINE_KEY, distinct_lines
 
 
@@ -21,7 +21,8 @@ def tokenize(corpus: DataFrame) -> DataFrame:
     """
     if _has_line_key(corpus):
         corpus = distinct_lines(corpus)
-    return corpus.select("entity", F.explode(tokens("line")).alias("token"))
+    pieces = corpus.select("entity", F.explode(token_pieces("line")).alias("token"))
+    return pieces.where(F.col("token") != "")
 
 
 def lowercase_tokens(token_rows: DataFrame) -> DataFrame:

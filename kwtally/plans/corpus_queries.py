@@ -176,12 +176,14 @@ def keyword_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_tokens_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``entity, tokens, distinct_tokens``: vocabulary size of each entity."""
-    corpus = lines(spark, data_dir)
-    vocab = T.entity_token_counts(T.lowercase_tokens(T.tokenize(corpus)))
-    distinct = vocab.groupBy("entity").agg(F.count(F.lit(1)).alias("distinct_tokens"))
-    return T.line_token_totals(corpus).join(distinct, "entity").select(
-        "entity", "tokens", "distinct_tokens"
+    """``entity, tokens, distinct_tokens``: vocabulary size of each entity.
+
+    One pass: each entity's token counts give both the total (their sum)
+    and the vocabulary (their number).
+    """
+    vocab = T.entity_token_counts(T.lowercase_tokens(T.tokenize(lines(spark, data_dir))))
+    return vocab.groupBy("entity").agg(
+        F.sum("cnt").cast("long").alias("tokens"), F.count(F.lit(1)).alias("distinct_tokens")
     )
 
 
