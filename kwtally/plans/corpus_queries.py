@@ -48,10 +48,13 @@ def corpus_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_from_filename(spark: SparkSession, data_dir: str) -> DataFrame:
     """``entity, files, lines``: files and distinct lines behind each entity.
 
-    Only the line keys are shuffled, never the text.
+    Only the line keys are shuffled, never the text: copies collapse on the
+    line key (no hot key possible), then lines are counted per file with
+    partial counts per task, so a huge file costs one row per task.
     """
     keys = lines(spark, data_dir).select("path", "offset", "entity")
-    per_file = keys.groupBy("entity", "path").agg(F.count_distinct("offset").alias("lines"))
+    once = keys.groupBy("path", "offset").agg(F.first("entity").alias("entity"))
+    per_file = once.groupBy("entity", "path").agg(F.count(F.lit(1)).alias("lines"))
     return per_file.groupBy("entity").agg(
         F.count(F.lit(1)).alias("files"), F.sum("lines").cast("long").alias("lines")
     )
@@ -217,8 +220,9 @@ def entity_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``path, entity, lines, rows`` for captured paths missing from the listing."""
     raw = read_table(spark, data_dir, "page_lines").select("path", "offset")
-    per_path = raw.groupBy("path").agg(
-        F.count_distinct("offset").alias("lines"), F.count(F.lit(1)).alias("rows")
+    per_line = raw.groupBy("path", "offset").agg(F.count(F.lit(1)).alias("copies"))
+    per_path = per_line.groupBy("path").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("copies").cast("long").alias("rows")
     )
     listing = read_table(spark, data_dir, "crawl_files").select("path")
     return per_path.join(listing, "path", "left_anti").select(
