@@ -41,6 +41,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(slots)
 
 
+def entity_from_filename(lines: DataFrame, path: str = "path") -> DataFrame:
+    """Label each line with its file's entity: the percent-decoded file name."""
+    return lines.withColumn("entity", entity_of_path(path))
+
+
 def captured_lines(page_lines: DataFrame, keep_hidden: bool = False) -> DataFrame:
     """Corpus of captured lines ``(path, offset, entity, line)``.
 

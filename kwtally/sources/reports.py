@@ -151,6 +151,11 @@ def counts_report_scan(report_lines: DataFrame, quarantine: str | None = None) -
     )
 
 
+def read_counts_report(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+    """Saved counts report folders under ``path`` as a typed table (see :func:`counts_report_scan`)."""
+    return counts_report_scan(report_lines_from_folder(spark, path), quarantine)
+
+
 def counts_report_validate(parsed_or_lines: DataFrame) -> DataFrame:
     """Malformed report lines: ``path, offset, run, value, reason``."""
     parsed = parsed_or_lines

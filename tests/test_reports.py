@@ -107,3 +107,12 @@ def test_entity_with_tab_fails(spark, workdir):
     bad = spark.createDataFrame([("a\tb", "the", 1)], "entity string, keyword string, cnt long")
     with pytest.raises(Exception):
         counts_report_sink(bad, os.path.join(workdir, "bad"))
+
+
+def test_read_counts_report_folder(spark, workdir):
+    from kwtally.sources.reports import read_counts_report
+
+    out = os.path.join(workdir, "counts")
+    counts_report_sink(_counts(spark), out)
+    back = read_counts_report(spark, out).select("entity", "keyword", "cnt")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, _counts(spark).collect()))

@@ -97,3 +97,10 @@ def test_rejects_unusable_keywords(spark):
 def test_printable_non_separators_stay_inside_tokens():
     kept = set(string.printable) - set(DELIMITERS) - {"\r", "\n"}
     assert "\t" in kept and "'" in kept and "!" in kept and "=" in kept
+
+
+def test_entity_from_filename_labels_lines(spark):
+    from kwtally.sources.lines import entity_from_filename
+
+    lines = spark.createDataFrame([("file:/in/New%20York", "x")], "path string, line string")
+    assert entity_from_filename(lines).select("entity").first()[0] == "New York"
