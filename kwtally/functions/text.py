@@ -27,23 +27,32 @@ DEFAULT_TOP_K = 3
 
 BYTE_ORDER_MARK = "﻿"
 
-_SEPARATORS = set(DELIMITERS) | {"\r", "\n"}
-
-
 # A run of separators; splitting on it leaves the tokens between the runs.
 SEPARATOR_RUN = r'[ .:;\-_,+#&<>\[\]()/\\"\r\n]+'
 
 
-def tokens(text: Column | str) -> Column:
+def separator_class(separators: str | None = None) -> str:
+    """Regex character class of one separator; CR and LF always separate.
+
+    ``None`` means the default set, :data:`DELIMITERS`.
+    """
+    if separators is None:
+        return SEPARATOR_RUN[:-1]
+    chars = "".join(c if c.isalnum() else f"\\x{{{ord(c):x}}}" for c in dict.fromkeys(separators))
+    return f"[{chars}\\r\\n]"
+
+
+def tokens(text: Column | str, separators: str | None = None) -> Column:
     """Array of exactly the tokens of ``text``; null text gives an empty array."""
     text = F.col(text) if isinstance(text, str) else text
+    pattern = TOKEN_PATTERN if separators is None else "[^" + separator_class(separators)[1:] + "+"
     return F.coalesce(
-        F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), F.lit(0)),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
         F.array().cast("array<string>"),
     )
 
 
-def token_pieces(text: Column | str) -> Column:
+def token_pieces(text: Column | str, separators: str | None = None) -> Column:
     """The tokens of ``text`` with an empty piece where it starts or ends with a separator.
 
     Splitting on separator runs is cheaper than extracting matches, and the
@@ -52,7 +61,7 @@ def token_pieces(text: Column | str) -> Column:
     an empty array.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.split(text, SEPARATOR_RUN), F.array().cast("array<string>"))
+    return F.coalesce(F.split(text, separator_class(separators) + "+"), F.array().cast("array<string>"))
 
 
 def strip_bom(line: Column | str, offset: Column | str) -> Column:
@@ -96,7 +105,7 @@ def is_hidden(entity: Column | str) -> Column:
     return entity.startswith("_") | entity.startswith(".")
 
 
-def clean_keywords(keywords: Iterable[str | None]) -> list[str]:
+def clean_keywords(keywords: Iterable[str | None], separators: str | None = None) -> list[str]:
     """Lower-case and de-duplicate keywords, dropping those that cannot match.
 
     Null, empty and keywords holding a separator never equal a token.
@@ -104,19 +113,20 @@ def clean_keywords(keywords: Iterable[str | None]) -> list[str]:
     case mapping, so a keyword cleaned here compares equal to the tokens it
     should match.
     """
+    breaking = set(DELIMITERS if separators is None else separators) | {"\r", "\n"}
     seen: dict[str, None] = {}
     for word in keywords:
         if word is None:
             continue
         word = word.lower()
-        if word and not (set(word) & _SEPARATORS):
+        if word and not (set(word) & breaking):
             seen.setdefault(word, None)
     return list(seen)
 
 
-def keyword_column(raw: Column | str) -> Column:
+def keyword_column(raw: Column | str, separators: str | None = None) -> Column:
     """Column form of :func:`clean_keywords`: null where a keyword can never match."""
     raw = F.col(raw) if isinstance(raw, str) else raw
     low = F.lower(raw)
-    can_match = (F.length(low) > 0) & ~low.rlike(r'[ .:;\-_,+#&<>\[\]()/\\"\r\n]')
+    can_match = (F.length(low) > 0) & ~low.rlike(separator_class(separators))
     return F.when(can_match, low)

@@ -20,9 +20,9 @@ from kwtally.sources.lines import LINE_KEY
 INLINE_KEYWORD_LIMIT = 10_000
 
 
-def keyword_list(keywords: Iterable[str | None] | None) -> list[str]:
+def keyword_list(keywords: Iterable[str | None] | None, separators: str | None = None) -> list[str]:
     """Clean a keyword list; fail when nothing could ever match."""
-    cleaned = clean_keywords(DEFAULT_KEYWORDS if keywords is None else keywords)
+    cleaned = clean_keywords(DEFAULT_KEYWORDS if keywords is None else keywords, separators)
     if not cleaned:
         raise ValueError("no usable keyword: each is null, empty or holds a separator")
     if len(cleaned) > INLINE_KEYWORD_LIMIT:
@@ -32,7 +32,9 @@ def keyword_list(keywords: Iterable[str | None] | None) -> list[str]:
     return cleaned
 
 
-def keyword_filter(corpus: DataFrame, keywords: Iterable[str] | None = None) -> DataFrame:
+def keyword_filter(
+    corpus: DataFrame, keywords: Iterable[str] | None = None, separators: str | None = None
+) -> DataFrame:
     """Hits per line and keyword: ``path, offset, entity, keyword, hits``.
 
     Each token keeps its position in the line, so copies of a line (rows
@@ -41,19 +43,20 @@ def keyword_filter(corpus: DataFrame, keywords: Iterable[str] | None = None) ->
     the line key, so a very large file or entity spreads over all tasks.
 
     A corpus without a line key (a plain table where every row counts) gets
-    one row per hit with ``hits = 1`` instead.
+    one row per hit with ``hits = 1`` instead. ``separators`` replaces the
+    default separator set (CR and LF always separate).
     """
-    words = keyword_list(keywords)
+    words = keyword_list(keywords, separators)
     keyed = all(c in corpus.columns for c in LINE_KEY)
     if not keyed:
         return (
-            corpus.select("entity", F.explode(token_pieces("line")).alias("token"))
+            corpus.select("entity", F.explode(token_pieces("line", separators)).alias("token"))
             .select("entity", F.lower("token").alias("keyword"))
             .where(F.col("keyword").isin(words))
             .withColumn("hits", F.lit(1).cast("long"))
         )
     found = (
-        corpus.select(*LINE_KEY, "entity", F.posexplode(token_pieces("line")).alias("pos", "token"))
+        corpus.select(*LINE_KEY, "entity", F.posexplode(token_pieces("line", separators)).alias("pos", "token"))
         .select(*LINE_KEY, "entity", "pos", F.lower("token").alias("keyword"))
         .where(F.col("keyword").isin(words))
     )
@@ -73,7 +76,7 @@ def _per_line(found: DataFrame) -> DataFrame:
     )
 
 
-def keyword_table_hits(corpus: DataFrame, keywords: DataFrame) -> DataFrame:
+def keyword_table_hits(corpus: DataFrame, keywords: DataFrame, separators: str | None = None) -> DataFrame:
     """Like :func:`keyword_filter` for a keyword table ``keyword`` of any size.
 
     The tokens meet the keywords in an equi-join, which Spark broadcasts
@@ -83,7 +86,7 @@ def keyword_table_hits(corpus: DataFrame, keywords: DataFrame) -> DataFrame:
     keyed = all(c in corpus.columns for c in LINE_KEY)
     cols = [*LINE_KEY, "entity"] if keyed else ["entity"]
     exploded = corpus.select(
-        *cols, F.posexplode(token_pieces("line")).alias("pos", "token")
+        *cols, F.posexplode(token_pieces("line", separators)).alias("pos", "token")
     ).select(*cols, "pos", F.lower("token").alias("keyword"))
     found = exploded.join(words, "keyword", "left_semi")
     if not keyed:

@@ -13,15 +13,15 @@ def _has_line_key(corpus: DataFrame) -> bool:
     return all(c in corpus.columns for c in LINE_KEY)
 
 
-def tokenize(corpus: DataFrame) -> DataFrame:
+def tokenize(corpus: DataFrame, separators: str | None = None) -> DataFrame:
     """One row per token occurrence: ``entity, token`` (case kept).
 
     A corpus with a line key has its copies removed first, so each line is
-    tokenized once.
+    tokenized once. ``separators`` replaces the default separator set.
     """
     if _has_line_key(corpus):
         corpus = distinct_lines(corpus)
-    pieces = corpus.select("entity", F.explode(token_pieces("line")).alias("token"))
+    pieces = corpus.select("entity", F.explode(token_pieces("line", separators)).alias("token"))
     return pieces.where(F.col("token") != "")
 
 
@@ -40,14 +40,14 @@ def entity_token_counts(token_rows: DataFrame) -> DataFrame:
     return token_rows.groupBy("entity", "token").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def line_token_totals(corpus: DataFrame) -> DataFrame:
+def line_token_totals(corpus: DataFrame, separators: str | None = None) -> DataFrame:
     """``entity, tokens``: all token occurrences of each entity.
 
     Only the token count of each line travels: copies of a line are matched
     on the line key, never by moving the text.
     """
     sized = corpus.select(*[c for c in LINE_KEY if c in corpus.columns], "entity",
-                          F.size(tokens("line")).cast("long").alias("n"))
+                          F.size(tokens("line", separators)).cast("long").alias("n"))
     if _has_line_key(corpus):
         sized = sized.groupBy(*LINE_KEY).agg(F.first("entity").alias("entity"),
                                              F.max("n").alias("n"))

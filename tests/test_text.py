@@ -104,3 +104,20 @@ def test_entity_from_filename_labels_lines(spark):
 
     lines = spark.createDataFrame([("file:/in/New%20York", "x")], "path string, line string")
     assert entity_from_filename(lines).select("entity").first()[0] == "New York"
+
+
+def test_custom_separators(spark):
+    from kwtally.operators.tokens import tokenize
+
+    rows = [("a", "sports\tpolitics|x'y"), ("b", "Sports.politics e-sports"), ("c", None)]
+    corpus = spark.createDataFrame(rows, "entity string, line string")
+
+    def toks(separators):
+        return sorted((r["entity"], r["token"]) for r in tokenize(corpus, separators).collect())
+
+    assert toks(DELIMITERS) == toks(None)
+    assert toks("\t|") == [
+        ("a", "politics"), ("a", "sports"), ("a", "x'y"), ("b", "Sports.politics e-sports"),
+    ]
+    got = {(r["entity"], r["keyword"]): r["hits"] for r in keyword_filter(corpus, ["sports", "e-sports"], "\t| ").collect()}
+    assert got == {("a", "sports"): 1, ("b", "e-sports"): 1}
