@@ -1,10 +1,8 @@
 """Properties of counting: a Python model, splits and partitioning."""
 
-import collections
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 import model as M
 from kwtally.operators.counts import keyword_counts, merge_counts
