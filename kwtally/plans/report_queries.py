@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kwtally.operators.counts import merge_counts as add_counts
-from kwtally.operators.ranking import top_k, top_k_per_keyword
+from kwtally.operators.ranking import number_rows, top_k, top_k_per_keyword
 from kwtally.sources.lines import read_table
 from kwtally.sources.reports import counts_report_scan as scan_reports
 from kwtally.sources.reports import counts_report_validate as validate_reports
@@ -96,3 +96,38 @@ def ranked_runs(report_lines_df: DataFrame, k: int = 3) -> tuple[DataFrame, Data
         "run", "keyword", "rnk", "entity", "cnt"
     )
     return ranking, failures
+
+
+def report_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What moved between consecutive saved reports.
+
+    Runs are taken in folder-name order (run folders are numbered). Each
+    run's counts add its well-formed lines per ``(entity, keyword)``. For
+    every run after the first: ``run, previous_run, entity, keyword,
+    previous_cnt, cnt, change`` for each key whose count differs from the
+    run before, a key missing from a run counting 0.
+    """
+    good = scan_reports(report_lines(spark, data_dir))
+    per_run = good.groupBy("run", "entity", "keyword").agg(F.sum("cnt").cast("long").alias("cnt"))
+    runs = number_rows(good.select("run").distinct(), ["run"], name="idx")
+    order = runs.select("run", "idx")
+    current = per_run.join(order, "run")
+    following = current.select(
+        (F.col("idx") + 1).alias("idx"), "entity", "keyword", F.col("cnt").alias("previous_cnt")
+    )
+    last = runs.agg(F.max("idx")).scalar()
+    paired = current.join(following, ["idx", "entity", "keyword"], "full_outer").where(
+        (F.col("idx") > 1) & (F.col("idx") <= last)
+    )
+    names = order.select(F.col("idx"), F.col("run").alias("_run"))
+    previous = order.select((F.col("idx") + 1).alias("idx"), F.col("run").alias("previous_run"))
+    out = paired.join(names, "idx").join(previous, "idx").select(
+        F.col("_run").alias("run"),
+        "previous_run",
+        "entity",
+        "keyword",
+        F.coalesce("previous_cnt", F.lit(0)).cast("long").alias("previous_cnt"),
+        F.coalesce("cnt", F.lit(0)).cast("long").alias("cnt"),
+    )
+    return out.withColumn("change", F.col("cnt") - F.col("previous_cnt")).where(F.col("change") != 0)
+

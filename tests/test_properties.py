@@ -1,6 +1,5 @@
 """Properties of counting: a Python model, splits and partitioning."""
 
-
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
