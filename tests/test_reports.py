@@ -15,7 +15,7 @@ from kwtally.sources.reports import (
     report_lines_from_folder,
 )
 
-# Each case: a report line and its parse, "skipped" or the reason it is rejected.
+# Made-up report lines, each with its parse, "skipped" or the reason it is rejected.
 LINES = [
     ("Ohio:sports\t4", ("Ohio", "sports", 4)),
     ("New York:sports\t 7 ", ("New York", "sports", 7)),

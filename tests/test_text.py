@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kwtally.functions.text import DELIMITERS, clean_keywords, entity_of_path, is_hidden, strip_bom
 from kwtally.operators.hits import keyword_filter
 
-# Each case: a line and the hits of the default keywords, in order.
+# Made-up lines, each with the hits of the default keywords, in order.
 CASES = [
     ('sports .:;-_,+#&<>[]()/\\"politics', ["sports", "politics"]),
     ("Sports SPORTS sPoRtS", ["sports", "sports", "sports"]),
