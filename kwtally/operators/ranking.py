@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kwtally.functions.text import DEFAULT_TOP_K
+from kwtally.operators.sizing import broadcast_if_small
 from kwtally.sources.storage import checkpoint_dir
 
 _ID_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
@@ -36,7 +37,9 @@ def number_rows(
     checkpoint folder so that their placement is fixed. Each row's position
     is its partition's start plus its index inside the partition; the starts
     come from one count per partition, a table as small as the partition
-    count. A group spanning many partitions is numbered by many tasks.
+    count. A group spanning many partitions is numbered by many tasks, and
+    each group's first position reaches them by a measured broadcast, so a
+    hot group never gathers in one task.
     """
     checkpoint_dir(df.sparkSession)
     keys = [F.col(c) for c in within] + _cols(order)
@@ -53,7 +56,7 @@ def number_rows(
     )
     if within:
         firsts = numbered.groupBy(*within).agg(F.min("_g").alias("_first"))
-        numbered = numbered.join(firsts, list(within))
+        numbered = numbered.join(broadcast_if_small(firsts), list(within))
         numbered = numbered.withColumn(name, F.col("_g") - F.col("_first") + 1)
     else:
         numbered = numbered.withColumn(name, F.col("_g"))

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kwtally.functions.text import clean_keywords
+from kwtally.operators.sizing import broadcast_if_small
 from kwtally.sources.storage import checkpoint_dir
 
 # Finest cell side ever used, and how much each coarser grid grows.
@@ -138,7 +139,10 @@ def similar_entities(counts: DataFrame, keywords: Sequence[str], k: int = 3) ->
     ranked = finals[0]
     for more in finals[1:]:
         ranked = ranked.unionByName(more)
-    per_entity = vec.select("entity", "dir").join(ranked, "dir").where(F.col("other") != F.col("entity"))
+    # A direction shared by many entities must not gather them in one task.
+    per_entity = vec.select("entity", "dir").join(broadcast_if_small(ranked), "dir").where(
+        F.col("other") != F.col("entity")
+    )
     out = per_entity.withColumn(
         "rnk", F.row_number().over(Window.partitionBy("entity").orderBy("_r")).cast("long")
     ).where(F.col("rnk") <= k)

@@ -1,0 +1,22 @@
+"""Broadcast a join side only after measuring it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The most rows a measured side may have to be sent whole to every task.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``side`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    Counting costs one pass over ``side``, which callers only use for sides
+    that are already materialized or cheap to recompute. A larger side is
+    returned as it is and joined by a shuffle, where adaptive execution
+    splits skewed keys.
+    """
+    if side.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(side)
+    return side
