@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kwtally.functions.text import DEFAULT_KEYWORDS, clean_keywords, token_pieces
+from kwtally.operators.sizing import broadcast_if_small
 from kwtally.sources.lines import LINE_KEY
 
 # Keyword sets larger than this are matched by a join instead of an IN list
@@ -79,8 +80,9 @@ def _per_line(found: DataFrame) -> DataFrame:
 def keyword_table_hits(corpus: DataFrame, keywords: DataFrame, separators: str | None = None) -> DataFrame:
     """Like :func:`keyword_filter` for a keyword table ``keyword`` of any size.
 
-    The tokens meet the keywords in an equi-join, which Spark broadcasts
-    when the keyword side is measured small enough and shuffles otherwise.
+    The tokens meet the keywords in a semi-join: the distinct keywords are
+    counted and broadcast when small enough, otherwise both sides shuffle
+    on the keyword and adaptive execution splits hot keywords.
     """
     words = keywords.select("keyword").where(F.col("keyword").isNotNull()).distinct()
     keyed = all(c in corpus.columns for c in LINE_KEY)
@@ -88,7 +90,7 @@ def keyword_table_hits(corpus: DataFrame, keywords: DataFrame, separators: str |
     exploded = corpus.select(
         *cols, F.posexplode(token_pieces("line", separators)).alias("pos", "token")
     ).select(*cols, "pos", F.lower("token").alias("keyword"))
-    found = exploded.join(words, "keyword", "left_semi")
+    found = exploded.join(broadcast_if_small(words), "keyword", "left_semi")
     if not keyed:
         return found.select("entity", "keyword", F.lit(1).cast("long").alias("hits"))
     return _per_line(found)
