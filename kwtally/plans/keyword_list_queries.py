@@ -53,9 +53,13 @@ def sketched_vocabulary_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     The counts are exact: tokens meet the vocabulary in a join whose
     memory per task is bounded by Spark (broadcast while the vocabulary is
     measured small, a shuffle join beyond that), and only matching tokens
-    are aggregated. Keywords without hits get 0.
+    are aggregated. Keywords without hits get 0, including entries holding a
+    separator, which no token can equal.
     """
-    vocab = list_keywords(spark, data_dir).where(F.col("list_id") == VOCABULARY_LIST_ID).select("keyword")
+    entries = read_table(spark, data_dir, "keyword_lists").where(F.col("list_id") == VOCABULARY_LIST_ID)
+    vocab = entries.select(F.lower("keyword").alias("keyword")).where(
+        F.col("keyword").isNotNull() & (F.col("keyword") != "")
+    )
     hits = keyword_table_hits(lines(spark, data_dir), vocab)
     totals = hits.groupBy("keyword").agg(F.sum("hits").alias("cnt"))
     return vocab.distinct().join(totals, "keyword", "left").select(

@@ -129,7 +129,8 @@ def test_keyword_lists(spark, tables):
     totals = collections.Counter()
     for (_, k), n in found.items():
         totals[k] += n
-    same(rows(KL.sketched_vocabulary_counts(spark, d)), [(k, totals.get(k, 0)) for k in lists[4]])
+    vocab = {w.lower() for lid, w in zip(kl.list_id, kl.keyword) if lid == 4 and w}
+    same(rows(KL.sketched_vocabulary_counts(spark, d)), [(k, totals.get(k, 0)) for k in vocab])
 
 
 def test_sample_tables(spark, data_root):
