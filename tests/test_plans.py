@@ -29,3 +29,10 @@ def test_entity_from_filename_moves_no_text(spark, sf_small):
 
 def test_data_dir_exists(sf_small):
     assert os.path.exists(os.path.join(sf_small, "page_lines.parquet"))
+
+
+def test_counting_shuffles_hits_once(spark, sf_small):
+    plan = _plan(Q.keyword_counts(spark, sf_small))
+    # The line-keyed spread of the small scan, then the final (entity, keyword) aggregation:
+    # removing copies of a line needs no exchange of its own.
+    assert plan.count("Exchange hashpartitioning") == 2, plan
