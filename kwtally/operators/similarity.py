@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kwtally.functions.text import clean_keywords
-from kwtally.operators.sizing import broadcast_if_small
+from kwtally.operators.sizing import BROADCAST_ROWS, broadcast_if_small
 from kwtally.sources.storage import checkpoint_dir
 
 # Finest cell side ever used, and how much each coarser grid grows.
@@ -90,7 +90,8 @@ def similar_entities(counts: DataFrame, keywords: Sequence[str], k: int = 3) ->
     )
     points = vec.groupBy("dir").agg(*[F.first(c).alias(c) for c in udims]).join(names, "dir")
     points = points.checkpoint(eager=True)
-    sides = grid_sides(points.count())
+    n_points = points.count()
+    sides = grid_sides(n_points)
 
     offsets = [list(d) for d in itertools.product((-1, 0, 1), repeat=dims)]
     open_points = points.select("dir", *udims)
@@ -110,6 +111,8 @@ def similar_entities(counts: DataFrame, keywords: Sequence[str], k: int = 3) ->
             *udims,
             F.zip_with(cell, F.col("_off"), lambda a, b: a + b).alias("cell"),
         )
+        if n_points <= BROADCAST_ROWS:
+            placed = F.broadcast(placed)
         pairs = probes.join(placed, "cell").select(
             "dir",
             F.explode("names").alias("other"),
