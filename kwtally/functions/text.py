@@ -64,6 +64,17 @@ def token_pieces(text: Column | str, separators: str | None = None) -> Column:
     return F.coalesce(F.split(text, separator_class(separators) + "+"), F.array().cast("array<string>"))
 
 
+def token_count(text: Column | str, separators: str | None = None) -> Column:
+    """Number of tokens in ``text`` (0 for null), from the split pieces.
+
+    Only the first and the last piece can be empty, so those are discounted.
+    """
+    pieces = token_pieces(text, separators)
+    leading = F.when(F.try_element_at(pieces, F.lit(1)) == "", 1).otherwise(0)
+    trailing = F.when((F.size(pieces) > 1) & (F.try_element_at(pieces, F.lit(-1)) == ""), 1).otherwise(0)
+    return F.size(pieces) - leading - trailing
+
+
 def strip_bom(line: Column | str, offset: Column | str) -> Column:
     """Drop a byte order mark that opens a file (the line at offset 0)."""
     line = F.col(line) if isinstance(line, str) else line

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kwtally.functions.text import token_pieces, tokens
+from kwtally.functions.text import token_count, token_pieces
 from kwtally.sources.lines import LINE_KEY, distinct_lines
 
 
@@ -47,7 +47,7 @@ def line_token_totals(corpus: DataFrame, separators: str | None = None) -> DataF
     on the line key, never by moving the text.
     """
     sized = corpus.select(*[c for c in LINE_KEY if c in corpus.columns], "entity",
-                          F.size(tokens("line", separators)).cast("long").alias("n"))
+                          token_count("line", separators).cast("long").alias("n"))
     if _has_line_key(corpus):
         sized = sized.groupBy(*LINE_KEY).agg(F.first("entity").alias("entity"),
                                              F.max("n").alias("n"))

@@ -121,3 +121,13 @@ def test_custom_separators(spark):
     ]
     got = {(r["entity"], r["keyword"]): r["hits"] for r in keyword_filter(corpus, ["sports", "e-sports"], "\t| ").collect()}
     assert got == {("a", "sports"): 1, ("b", "e-sports"): 1}
+
+
+def test_token_count_matches_tokens(spark):
+    from kwtally.functions.text import token_count, tokens
+
+    # Made-up lines starting and ending with separators, empty, null and separator-only.
+    texts = ["", ".", " a", "a ", " a.b- ", "..a..", None, "sports", "\\t x \\t", "\r\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "line string")
+    got = [tuple(r) for r in df.select(token_count("line"), F.size(tokens("line"))).collect()]
+    assert all(a == b for a, b in got), got
