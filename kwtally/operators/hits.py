@@ -94,3 +94,22 @@ def keyword_table_hits(corpus: DataFrame, keywords: DataFrame, separators: str |
     if not keyed:
         return found.select("entity", "keyword", F.lit(1).cast("long").alias("hits"))
     return _per_line(found)
+
+
+def keyword_table_counts(corpus: DataFrame, keywords: DataFrame, separators: str | None = None) -> DataFrame:
+    """``entity, keyword, cnt`` for a keyword table whose words are frequent.
+
+    With a large vocabulary most tokens are hits, so copies of a line are
+    removed before tokenizing (one shuffle of the line text, hashed on the
+    line key) and hits are then counted per entity and keyword with partial
+    aggregation; no per-hit row crosses the network.
+    """
+    words = keywords.select("keyword").where(F.col("keyword").isNotNull()).distinct()
+    if all(c in corpus.columns for c in LINE_KEY):
+        corpus = corpus.dropDuplicates(list(LINE_KEY))
+    pieces = corpus.select("entity", F.explode(token_pieces("line", separators)).alias("token"))
+    found = pieces.select("entity", F.lower("token").alias("keyword")).join(
+        broadcast_if_small(words), "keyword", "left_semi"
+    )
+    return found.groupBy("entity", "keyword").agg(F.count(F.lit(1)).alias("cnt"))
+

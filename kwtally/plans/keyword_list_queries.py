@@ -3,7 +3,8 @@
 Entries are lower-cased; null, empty and entries holding a separator never
 match. The corpus is matched once against the union of all lists' keywords
 and the counts are then fanned out to the lists, so adding a list does not
-add a pass over the text.
+add a pass over the text. A vocabulary matches most tokens, so copies of a
+line are removed before tokenizing rather than per hit.
 """
 
 from __future__ import annotations
@@ -12,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kwtally.functions.text import keyword_column
-from kwtally.operators.counts import keyword_counts
-from kwtally.operators.hits import keyword_table_hits
+from kwtally.operators.hits import keyword_table_counts
 from kwtally.operators.ranking import top_k
 from kwtally.plans.corpus_queries import lines
 from kwtally.sources.lines import read_table
@@ -32,7 +32,7 @@ def list_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _all_list_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     kws = list_keywords(spark, data_dir)
-    counts = keyword_counts(keyword_table_hits(lines(spark, data_dir), kws))
+    counts = keyword_table_counts(lines(spark, data_dir), kws)
     return kws.join(counts, "keyword")
 
 
@@ -50,18 +50,18 @@ def keyword_list_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def sketched_vocabulary_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``keyword, est_cnt`` over all lines for each keyword of the vocabulary list.
 
-    The counts are exact: tokens meet the vocabulary in a join whose
-    memory per task is bounded by Spark (broadcast while the vocabulary is
-    measured small, a shuffle join beyond that), and only matching tokens
-    are aggregated. Keywords without hits get 0, including entries holding a
+    The counts are exact: tokens meet the vocabulary in a semi-join (a
+    measured broadcast, a shuffle join beyond it) and are aggregated per
+    task before any shuffle, so memory per task stays bounded. Keywords without hits get 0, including entries holding a
     separator, which no token can equal.
     """
     entries = read_table(spark, data_dir, "keyword_lists").where(F.col("list_id") == VOCABULARY_LIST_ID)
     vocab = entries.select(F.lower("keyword").alias("keyword")).where(
         F.col("keyword").isNotNull() & (F.col("keyword") != "")
     )
-    hits = keyword_table_hits(lines(spark, data_dir), vocab)
-    totals = hits.groupBy("keyword").agg(F.sum("hits").alias("cnt"))
+    totals = keyword_table_counts(lines(spark, data_dir), vocab).groupBy("keyword").agg(
+        F.sum("cnt").alias("cnt")
+    )
     return vocab.distinct().join(totals, "keyword", "left").select(
         "keyword", F.coalesce("cnt", F.lit(0)).cast("long").alias("est_cnt")
     )

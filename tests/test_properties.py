@@ -51,3 +51,14 @@ def test_copies_of_a_line_count_once(spark):
     assert [tuple(r) for r in got] == [("A", "sports", 3)]
     per_line = keyword_filter(corpus).orderBy("offset").select("offset", "hits").collect()
     assert [tuple(r) for r in per_line] == [(0, 2), (9, 1)]
+
+
+def test_keyword_table_counts_copies_once(spark):
+    from kwtally.operators.hits import keyword_table_counts
+
+    # Made-up lines: offset 0 is captured twice.
+    rows = [("f", 0, "A", "Sports sports x"), ("f", 0, "A", "Sports sports x"), ("f", 9, "A", "x sports")]
+    corpus = spark.createDataFrame(rows, "path string, offset long, entity string, line string")
+    words = spark.createDataFrame([("sports",), ("x",), (None,)], "keyword string")
+    got = sorted(tuple(r) for r in keyword_table_counts(corpus, words).collect())
+    assert got == [("A", "sports", 3), ("A", "x", 2)]
