@@ -286,3 +286,17 @@ def entity_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("cnt").cast("long").alias("cnt"), F.count(F.lit(1)).alias("entities")
     )
 
+
+def keyword_hits_per_folder_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``folder, day, keyword, cnt, files``: which drops brought which topics.
+
+    Hits of listed, non-hidden files per input folder and UTC day the file
+    was listed; ``files`` counts the files of that folder and day holding a
+    hit of the keyword. Lines are reduced to per-file rows before the join.
+    """
+    listing = read_table(spark, data_dir, "crawl_files").select("path", utc_day("listed_at").alias("day"))
+    per_file = C.file_keyword_stats(line_hits(spark, data_dir)).join(listing, "path")
+    return with_folder(per_file).groupBy("folder", "day", "keyword").agg(
+        F.sum("hits").cast("long").alias("cnt"), F.count(F.lit(1)).alias("files")
+    )
+
