@@ -155,3 +155,25 @@ def test_report_merge(spark, tables):
         merged[(e, k)][0] += n
         merged[(e, k)][1].add(run)
     same(rows(RQ.merge_counts(spark, d)), [(e, k, v[0], len(v[1])) for (e, k), v in merged.items()])
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    def instants(df, tcols):
+        cols = [F.unix_micros(c).alias(c) if c in tcols else F.col(c) for c in df.columns]
+        return sorted(tuple(r) for r in df.select(*cols).collect())
+
+    def run():
+        return (
+            rows(Q.daily_keyword_counts(spark, sf_small)),
+            instants(Q.late_files(spark, sf_small), ["modified_at", "listed_at", "max_seen"]),
+            instants(Q.keyword_first_seen(spark, sf_small), ["first_seen", "last_seen"]),
+        )
+
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert run() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
