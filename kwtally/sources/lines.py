@@ -33,12 +33,16 @@ def spread(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    slots = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:
         return df
+    # As many partitions as a keyed shuffle would make, so the later
+    # repartition on the line key coincides with this one.
+    parts = max(slots, int(spark.conf.get("spark.sql.shuffle.partitions")))
     if all(c in df.columns for c in LINE_KEY):
-        return df.repartition(slots, *LINE_KEY)
-    return df.repartition(slots)
+        return df.repartition(parts, *LINE_KEY)
+    return df.repartition(parts)
 
 
 def entity_from_filename(lines: DataFrame, path: str = "path") -> DataFrame:
