@@ -131,3 +131,40 @@ def test_token_count_matches_tokens(spark):
     df = spark.createDataFrame([(t,) for t in texts], "line string")
     got = [tuple(r) for r in df.select(token_count("line"), F.size(tokens("line"))).collect()]
     assert all(a == b for a, b in got), got
+
+
+def test_entity_matches_percent_decoding(spark):
+    from urllib.parse import quote, unquote
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("ab Z.+-_%é50") + ["%20", "%25", "%2B", "%zz", "%4"])
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(st.lists(alphabet, min_size=1, max_size=8).map("".join), min_size=1, max_size=30))
+    def check(names):
+        # Made-up file names, written into paths the way a listing encodes them.
+        paths = [f"file:/in/drop/{n}" for n in names] + [f"file:/in/{quote(n, safe='+é')}" for n in names]
+        df = spark.createDataFrame([(p,) for p in paths], "path string")
+        got = [r[0] for r in df.select(entity_of_path("path")).collect()]
+
+        def decode(p):
+            name = p.rsplit("/", 1)[-1]
+            try:
+                return unquote(name, errors="strict") if "%" in name else name
+            except UnicodeDecodeError:
+                return name
+
+        want = []
+        for p in paths:
+            name = p.rsplit("/", 1)[-1]
+            bad = any(
+                name[i] == "%" and not all(c in "0123456789abcdefABCDEF" for c in name[i + 1:i + 3]) or
+                name[i] == "%" and len(name[i + 1:i + 3]) < 2
+                for i in range(len(name))
+            )
+            want.append(name if bad else decode(p))
+        assert got == want
+
+    check()
