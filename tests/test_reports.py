@@ -116,3 +116,36 @@ def test_read_counts_report_folder(spark, workdir):
     counts_report_sink(_counts(spark), out)
     back = read_counts_report(spark, out).select("entity", "keyword", "cnt")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, _counts(spark).collect()))
+
+
+def test_rank_runs_writes_one_sorted_report_per_sound_run(spark, workdir):
+    from kwtally.plans.jobs import rank_runs
+
+    # Made-up saved reports: run-1 is sound, run-2 holds a malformed line.
+    rows = [
+        ("file:/r/run-1/part-r-00000", 0, "A:sports\t3"),
+        ("file:/r/run-1/part-r-00000", 11, "B:sports\t5"),
+        ("file:/r/run-1/part-r-00001", 0, "A:politics\t2"),
+        ("file:/r/run-1/part-r-00001", 13, "C:sports\t5"),
+        ("file:/r/run-2/part-r-00000", 0, "A:sports\t9"),
+        ("file:/r/run-2/part-r-00000", 11, "broken line"),
+    ]
+    lines = spark.createDataFrame(rows, "path string, offset long, value string")
+    out, failed = os.path.join(workdir, "rankings"), os.path.join(workdir, "failed")
+    ranking = rank_runs(lines, out, failed)
+    assert sorted(tuple(r) for r in ranking.collect()) == [
+        ("file:/r/run-1", "politics", 1, "A", 2),
+        ("file:/r/run-1", "sports", 1, "B", 5),
+        ("file:/r/run-1", "sports", 2, "C", 5),
+        ("file:/r/run-1", "sports", 3, "A", 3),
+    ]
+    assert [f for f in os.listdir(out) if not f.startswith((".", "_"))] == ["run_name=run-1"]
+    folder = os.path.join(out, "run_name=run-1")
+    written = []
+    for part in sorted(f for f in os.listdir(folder) if f.startswith("part-")):
+        with open(os.path.join(folder, part), encoding="utf-8") as fh:
+            written += fh.read().splitlines()
+    assert written == ["politics:2\tA", "sports:5\tB", "sports:5\tC", "sports:3\tA"]
+    assert [tuple(r) for r in spark.read.parquet(failed).select("run", "value", "reason").collect()] == [
+        ("file:/r/run-2", "broken line", "no_tab")
+    ]
