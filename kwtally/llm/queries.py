@@ -7,7 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kwtally.llm.decontamination import leaked_items
 from kwtally.llm.embedding_dedup import near_duplicate_vectors
+from kwtally.llm.line_dedup import drop_boilerplate
+from kwtally.llm.mixing import mix_to_targets
+from kwtally.llm.quality import score_documents
 from kwtally.llm.simhash import near_duplicates
 from kwtally.sources.lines import read_table
 
@@ -20,3 +24,23 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score and decision for every document."""
+    return score_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that its source repeats on many pages."""
+    return drop_boilerplate(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold which items of ``benchmark``."""
+    return leaked_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Domain posteriors and sampling rate of every document."""
+    return mix_to_targets(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
