@@ -5,14 +5,20 @@ Each function takes ``(spark, data_dir)``, where ``data_dir`` holds Parquet tabl
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kwtally.llm.decontamination import leaked_items
 from kwtally.llm.embedding_dedup import near_duplicate_vectors
 from kwtally.llm.line_dedup import drop_boilerplate
 from kwtally.llm.mixing import mix_to_targets
+from kwtally.llm.personal_data import find_personal_data
 from kwtally.llm.quality import score_documents
+from kwtally.llm.secrets import find_secrets
 from kwtally.llm.simhash import near_duplicates
+from kwtally.llm.token_counts import read_pieces, token_counts
+from kwtally.llm.warc import archive_pages
 from kwtally.sources.lines import read_table
 
 
@@ -44,3 +50,24 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domain posteriors and sampling rate of every document."""
     return mix_to_targets(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and tokens of every document, with the pieces that the folder TOKENIZER_DIR holds."""
+    pieces = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return token_counts(read_table(spark, data_dir, "documents"), pieces)
+
+
+def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record in the archives written from ``pages``, as a capture history."""
+    return archive_pages(read_table(spark, data_dir, "pages"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds passwords, keys and tokens."""
+    return find_secrets(read_table(spark, data_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data."""
+    return find_personal_data(read_table(spark, data_dir, "documents"))
