@@ -13,23 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kwtally.functions.text import DEFAULT_KEYWORDS, clean_keywords, token_pieces
-from kwtally.operators.sizing import broadcast_if_small
 from kwtally.sources.lines import LINE_KEY
 
-# Keyword sets larger than this are matched by a join instead of an IN list
-# compiled into the plan.
-INLINE_KEYWORD_LIMIT = 10_000
-
 
 def keyword_list(keywords: Iterable[str | None] | None, separators: str | None = None) -> list[str]:
     """Clean a keyword list; fail when nothing could ever match."""
     cleaned = clean_keywords(DEFAULT_KEYWORDS if keywords is None else keywords, separators)
     if not cleaned:
         raise ValueError("no usable keyword: each is null, empty or holds a separator")
-    if len(cleaned) > INLINE_KEYWORD_LIMIT:
-        raise ValueError(
-            f"{len(cleaned)} keywords: pass large keyword sets as a table to keyword_table_hits"
-        )
     return cleaned
 
 
@@ -80,9 +71,9 @@ def _per_line(found: DataFrame) -> DataFrame:
 def keyword_table_hits(corpus: DataFrame, keywords: DataFrame, separators: str | None = None) -> DataFrame:
     """Like :func:`keyword_filter` for a keyword table ``keyword`` of any size.
 
-    The tokens meet the keywords in a semi-join: the distinct keywords are
-    counted and broadcast when small enough, otherwise both sides shuffle
-    on the keyword and adaptive execution splits hot keywords.
+    The tokens meet the keywords in a semi-join. Spark broadcasts keywords
+    whose size in bytes allows it, otherwise both sides shuffle on the keyword
+    and adaptive execution splits hot keywords.
     """
     words = keywords.select("keyword").where(F.col("keyword").isNotNull()).distinct()
     keyed = all(c in corpus.columns for c in LINE_KEY)
@@ -90,7 +81,7 @@ def keyword_table_hits(corpus: DataFrame, keywords: DataFrame, separators: str |
     exploded = corpus.select(
         *cols, F.posexplode(token_pieces("line", separators)).alias("pos", "token")
     ).select(*cols, "pos", F.lower("token").alias("keyword"))
-    found = exploded.join(broadcast_if_small(words), "keyword", "left_semi")
+    found = exploded.join(words, "keyword", "left_semi")
     if not keyed:
         return found.select("entity", "keyword", F.lit(1).cast("long").alias("hits"))
     return _per_line(found)
@@ -108,8 +99,6 @@ def keyword_table_counts(corpus: DataFrame, keywords: DataFrame, separators: str
     if all(c in corpus.columns for c in LINE_KEY):
         corpus = corpus.dropDuplicates(list(LINE_KEY))
     pieces = corpus.select("entity", F.explode(token_pieces("line", separators)).alias("token"))
-    found = pieces.select("entity", F.lower("token").alias("keyword")).join(
-        broadcast_if_small(words), "keyword", "left_semi"
-    )
+    found = pieces.select("entity", F.lower("token").alias("keyword")).join(words, "keyword", "left_semi")
     return found.groupBy("entity", "keyword").agg(F.count(F.lit(1)).alias("cnt"))
 

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kwtally.functions.text import DEFAULT_TOP_K
-from kwtally.operators.sizing import broadcast_if_small
 from kwtally.sources.storage import checkpoint_dir
 
 _ID_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
@@ -37,9 +36,7 @@ def number_rows(
     checkpoint folder so that their placement is fixed. Each row's position
     is its partition's start plus its index inside the partition; the starts
     come from one count per partition, a table as small as the partition
-    count. A group spanning many partitions is numbered by many tasks, and
-    each group's first position reaches them by a measured broadcast, so a
-    hot group never gathers in one task.
+    count. A group spanning many partitions is numbered by many tasks.
     """
     checkpoint_dir(df.sparkSession)
     keys = [F.col(c) for c in within] + _cols(order)
@@ -56,7 +53,7 @@ def number_rows(
     )
     if within:
         firsts = numbered.groupBy(*within).agg(F.min("_g").alias("_first"))
-        numbered = numbered.join(broadcast_if_small(firsts), list(within))
+        numbered = numbered.join(firsts, list(within))
         numbered = numbered.withColumn(name, F.col("_g") - F.col("_first") + 1)
     else:
         numbered = numbered.withColumn(name, F.col("_g"))
@@ -84,19 +81,15 @@ def top_k(
     order: Sequence[Column | str],
     k: int = DEFAULT_TOP_K,
     name: str = "rnk",
-    with_ties: bool = False,
 ) -> DataFrame:
     """Keep the first ``k`` rows of each partition group in ``order``.
 
-    ``with_ties`` keeps every row whose rank (1 + rows strictly ahead) is
-    at most ``k``; otherwise ties at the cut are broken by ``order`` and at
-    most ``k`` rows remain.
+    Ties at the cut are broken by ``order``, so at most ``k`` rows remain.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     w = Window.partitionBy(*partition).orderBy(*_cols(order))
-    fn = F.rank() if with_ties else F.row_number()
-    return df.withColumn(name, fn.over(w).cast("long")).where(F.col(name) <= k)
+    return df.withColumn(name, F.row_number().over(w).cast("long")).where(F.col(name) <= k)
 
 
 def top_k_per_keyword(counts: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
@@ -110,9 +103,15 @@ def top_k_per_keyword(counts: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
 
 
 def top_k_with_ties(counts: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
-    """``keyword, rnk, entity, cnt`` keeping every entity tied at the cut."""
-    ranked = top_k(counts, ["keyword"], [F.desc("cnt")], k, with_ties=True)
-    return ranked.select("keyword", "rnk", "entity", "cnt")
+    """``keyword, rnk, entity, cnt`` keeping every entity tied at the cut.
+
+    The ``k`` best rows of a keyword tell which counts are in and at which
+    rank; the entities are then found by their counts, so any number of them
+    can tie without meeting in one task.
+    """
+    best = top_k(counts, ["keyword"], [F.desc("cnt"), "entity"], k)
+    ranks = best.groupBy("keyword", "cnt").agg(F.min("rnk").alias("rnk"))
+    return counts.join(ranks, ["keyword", "cnt"]).select("keyword", "rnk", "entity", "cnt")
 
 
 def top_k_by_rate(rates: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:

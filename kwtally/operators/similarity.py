@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kwtally.functions.text import clean_keywords
-from kwtally.operators.sizing import BROADCAST_ROWS, broadcast_if_small
 from kwtally.sources.storage import checkpoint_dir
 
 # Finest cell side ever used, and how much each coarser grid grows.
@@ -111,8 +110,6 @@ def similar_entities(counts: DataFrame, keywords: Sequence[str], k: int = 3) ->
             *udims,
             F.zip_with(cell, F.col("_off"), lambda a, b: a + b).alias("cell"),
         )
-        if n_points <= BROADCAST_ROWS:
-            placed = F.broadcast(placed)
         pairs = probes.join(placed, "cell").select(
             "dir",
             F.explode("names").alias("other"),
@@ -122,7 +119,7 @@ def similar_entities(counts: DataFrame, keywords: Sequence[str], k: int = 3) ->
             pairs.withColumn(
                 "_r",
                 F.row_number().over(
-                    Window.partitionBy("dir").orderBy(F.desc("similarity"), "other")
+                    Window.partitionBy("dir").orderBy(F.desc(F.round("similarity", DIRECTION_DIGITS)), "other")
                 ),
             )
             .where(F.col("_r") <= keep)
@@ -142,8 +139,7 @@ def similar_entities(counts: DataFrame, keywords: Sequence[str], k: int = 3) ->
     ranked = finals[0]
     for more in finals[1:]:
         ranked = ranked.unionByName(more)
-    # A direction shared by many entities must not gather them in one task.
-    per_entity = vec.select("entity", "dir").join(broadcast_if_small(ranked), "dir").where(
+    per_entity = vec.select("entity", "dir").join(ranked, "dir").where(
         F.col("other") != F.col("entity")
     )
     out = per_entity.withColumn(
@@ -158,7 +154,8 @@ def entity_profile_clusters(
     """``entity, cluster, <keyword>_weight...``: k-means over keyword emphasis.
 
     Each entity is its unit profile vector; Spark ML's k-means refines the
-    cluster centres over the whole table in repeated distributed passes.
+    cluster centres over the whole table in repeated distributed passes. No
+    entity with a hit gives no rows.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -167,6 +164,9 @@ def entity_profile_clusters(
     vec = profile_vectors(counts, keywords)
     udims = [f"u{i}" for i in range(len(words))]
     features = VectorAssembler(inputCols=udims, outputCol="features").transform(vec)
+    weights = [F.col(f"u{i}").alias(f"{w}_weight") for i, w in enumerate(words)]
+    if features.isEmpty():
+        return features.select("entity", F.lit(0).cast("long").alias("cluster"), *weights)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(
         features
     )
@@ -174,5 +174,5 @@ def entity_profile_clusters(
     return labelled.select(
         "entity",
         F.col("cluster").cast("long").alias("cluster"),
-        *[F.col(f"u{i}").alias(f"{w}_weight") for i, w in enumerate(words)],
+        *weights,
     )

@@ -16,6 +16,7 @@ from kwtally.sources.lines import read_table
 from kwtally.sources.reports import counts_report_scan as scan_reports
 from kwtally.sources.reports import counts_report_validate as validate_reports
 from kwtally.sources.reports import parse_report_lines
+from kwtally.sources.storage import fresh_path
 
 
 def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +25,12 @@ def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counts_report_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``path, offset, run, entity, keyword, cnt`` of every well-formed line."""
-    return scan_reports(report_lines(spark, data_dir))
+    """``path, offset, run, entity, keyword, cnt`` of every well-formed line.
+
+    Malformed lines go to a new folder ``malformed-report-lines-...`` under the
+    session's checkpoint folder.
+    """
+    return scan_reports(report_lines(spark, data_dir), fresh_path(spark, "malformed-report-lines"))
 
 
 def counts_report_validate(spark: SparkSession, data_dir: str) -> DataFrame:

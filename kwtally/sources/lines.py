@@ -21,30 +21,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than the cluster has task slots.
-
-    Tokenizing is CPU-bound, so a table stored in a few large row groups
-    would leave most cores idle. Such a scan is small by construction (a
-    large table has many splits), so the round-robin shuffle it costs is
-    small; a scan with enough partitions, or a stream, is returned untouched.
-    Captured lines are hashed on their line key, which the removal of copies
-    downstream reuses instead of shuffling again.
-    """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    # As many partitions as a keyed shuffle would make, so the later
-    # repartition on the line key coincides with this one.
-    parts = max(slots, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    if all(c in df.columns for c in LINE_KEY):
-        return df.repartition(parts, *LINE_KEY)
-    return df.repartition(parts)
-
-
 def entity_from_filename(lines: DataFrame, path: str = "path") -> DataFrame:
     """Label each line with its file's entity: the percent-decoded file name."""
     return lines.withColumn("entity", entity_of_path(path))
@@ -59,7 +35,7 @@ def captured_lines(page_lines: DataFrame, keep_hidden: bool = False) -> DataFram
     Copies of a line are kept here and removed by the operators that count,
     at the point where the data is smallest.
     """
-    lines = spread(page_lines.select("path", "offset", "line")).select(
+    lines = page_lines.select(
         "path",
         "offset",
         entity_of_path("path").alias("entity"),
@@ -76,7 +52,7 @@ def distinct_lines(corpus: DataFrame) -> DataFrame:
     This shuffles the line text once, hashed on the line key, so no file or
     entity lands on a single task however large it is.
     """
-    return corpus.dropDuplicates(list(LINE_KEY))
+    return corpus.repartition(*LINE_KEY).dropDuplicates(list(LINE_KEY))
 
 
 def corpus_scan(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
@@ -105,7 +81,7 @@ def text_corpus(table: DataFrame, entity: str, text: str) -> DataFrame:
     corpus = table.select(F.col(entity).alias("entity"), F.col(text).alias("line")).where(
         F.col("entity").isNotNull()
     )
-    return spread(corpus)
+    return corpus
 
 
 def with_folder(corpus: DataFrame) -> DataFrame:

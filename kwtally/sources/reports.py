@@ -16,7 +16,7 @@ from kwtally.operators.ranking import number_rows
 LINE_KEY = ("path", "offset")
 
 # The count field of a well-formed line: a signed decimal padded by spaces.
-COUNT_PATTERN = r"^ *[+-]?[0-9]+ *$"
+COUNT_PATTERN = r"\A *[+-]?[0-9]+ *\z"
 
 _BREAKS = "[\t\r\n]"
 
@@ -41,30 +41,29 @@ def ranking_line() -> Column:
     return _checked(F.col("entity"), line)
 
 
-def counts_report_lines(counts: DataFrame) -> DataFrame:
-    """``value`` lines of a counts report, sorted by entity then keyword (UTF-8 bytes)."""
-    return counts.orderBy("entity", "keyword").select(counts_line().alias("value"))
+def _in_order(rows: DataFrame, order: list[str], single_file: bool) -> DataFrame:
+    """Rows sorted over all partitions, or within the only one."""
+    return rows.repartition(1).sortWithinPartitions(*order) if single_file else rows.orderBy(*order)
 
 
-def ranking_report_lines(ranking: DataFrame) -> DataFrame:
-    """``value`` lines of a ranking report, sorted by keyword then rank."""
-    return ranking.orderBy("keyword", "rnk").select(ranking_line().alias("value"))
+def counts_report_lines(counts: DataFrame, single_file: bool = False) -> DataFrame:
+    """``value`` lines of a counts report, sorted by entity then keyword (UTF-8 bytes)."""
+    return _in_order(counts, ["entity", "keyword"], single_file).select(counts_line().alias("value"))
 
 
-def _write_lines(lines: DataFrame, path: str, single_file: bool) -> None:
-    if single_file:
-        lines = lines.coalesce(1)
-    lines.write.mode("errorifexists").text(path)
+def ranking_report_lines(ranking: DataFrame, single_file: bool = False) -> DataFrame:
+    """``value`` lines of a ranking report, sorted by keyword then rank."""
+    return _in_order(ranking, ["keyword", "rnk"], single_file).select(ranking_line().alias("value"))
 
 
 def counts_report_sink(counts: DataFrame, path: str, single_file: bool = False) -> None:
     """Write counts as a report folder; the range-sorted part files keep the order."""
-    _write_lines(counts_report_lines(counts), path, single_file)
+    counts_report_lines(counts, single_file).write.mode("errorifexists").text(path)
 
 
 def ranking_report_sink(ranking: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a ranking (``keyword, rnk, entity, cnt``) as a report folder."""
-    _write_lines(ranking_report_lines(ranking), path, single_file)
+    ranking_report_lines(ranking, single_file).write.mode("errorifexists").text(path)
 
 
 def read_report_folder(spark: SparkSession, path: str) -> DataFrame:

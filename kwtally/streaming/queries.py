@@ -18,7 +18,10 @@ from kwtally.sources.lines import read_table
 from kwtally.sources.storage import fresh_path
 from kwtally.sources.timeline import utc_day
 from kwtally.streaming import jobs
-from kwtally.streaming.counts_table import add_batches, read_counts_table
+from kwtally.streaming.counts_table import add_batches, read_counts_table, read_entries, read_latest
+
+WINDOWS_SCHEMA = "window_start timestamp, keyword string, cnt long, last_batch long"
+RANKING_SCHEMA = "keyword string, rnk long, entity string, cnt long"
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
@@ -44,7 +47,7 @@ def streaming_keyword_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         stream = table_stream(spark, data_dir, "page_lines", jobs.LINES_SCHEMA)
         jobs.streaming_keyword_ranking(spark, stream, checkpoint, ranking)
-    return spark.read.parquet(ranking).select("keyword", "rnk", "entity", "cnt")
+    return read_entries(spark, ranking, RANKING_SCHEMA).select("keyword", "rnk", "entity", "cnt")
 
 
 def windowed_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +61,7 @@ def windowed_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         stream = table_stream(spark, data_dir, "crawl_files", jobs.LISTING_SCHEMA)
         jobs.windowed_keyword_counts(spark, stream, hits, checkpoint, table, late)
-    return read_counts_table(spark, table).select("window_start", "keyword", "cnt")
+    return read_counts_table(spark, table, WINDOWS_SCHEMA).select("window_start", "keyword", "cnt")
 
 
 def sliding_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +71,7 @@ def sliding_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         stream = table_stream(spark, data_dir, "crawl_files", jobs.LISTING_SCHEMA)
         jobs.sliding_keyword_counts(spark, stream, hits, checkpoint, table)
-    return read_counts_table(spark, table).select("window_start", "keyword", "cnt")
+    return read_latest(spark, table, WINDOWS_SCHEMA).select("window_start", "keyword", "cnt")
 
 
 def incremental_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +88,9 @@ def incremental_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("hits").cast("long").alias("cnt"))
     )
     table = fresh_path(spark, "counts-table")
+    days = days.checkpoint()
     jobs.add_daily_batches(spark, table, days)
     latest = days.agg(F.max("batch")).collect()[0][0]
     add_batches(spark, table, days.where(F.col("batch") == F.lit(latest)), ["entity", "keyword"])
-    return read_counts_table(spark, table).select("entity", "keyword", "cnt", "last_batch")
+    schema = "entity string, keyword string, cnt long, last_batch date"
+    return read_counts_table(spark, table, schema).select("entity", "keyword", "cnt", "last_batch")

@@ -7,7 +7,8 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from kwtally.operators.ranking import sort_counts, sort_within_keyword
+from kwtally.operators.hits import keyword_filter
+from kwtally.operators.ranking import sort_counts, sort_within_keyword, top_k_with_ties
 from kwtally.sources.reports import parse_report_lines
 from kwtally.sources.timeline import files_listed_late
 
@@ -83,3 +84,16 @@ def test_parser_matches_model(spark, values):
             assert r["reason"] is None and (r["entity"], r["keyword"], r["cnt"]) == want[1:]
         else:
             assert r["reason"] == want
+
+
+def test_ties_at_the_cut_are_kept(spark):
+    counts = [("a", 9), ("b", 5), ("c", 5), ("d", 5), ("e", 5), ("f", 1)]
+    table = spark.createDataFrame([(e, "k", n) for e, n in counts], "entity string, keyword string, cnt long")
+    got = sorted((r.entity, r.rnk) for r in top_k_with_ties(table, 3).collect())
+    assert got == [("a", 1), ("b", 2), ("c", 2), ("d", 2), ("e", 2)]
+
+
+def test_many_keywords_are_counted(spark):
+    corpus = spark.createDataFrame([("A", "w10000 w1 other w1")], "entity string, line string")
+    hits = keyword_filter(corpus, [f"w{i}" for i in range(10_001)])
+    assert sorted(r.keyword for r in hits.collect()) == ["w1", "w1", "w10000"]

@@ -1,10 +1,13 @@
 """Report lines: parsing, validation, sinks and round trips."""
 
+import glob
 import os
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from kwtally.plans import report_queries
 from kwtally.sources.reports import (
     counts_report_scan,
     counts_report_sink,
@@ -14,6 +17,7 @@ from kwtally.sources.reports import (
     read_report_folder,
     report_lines_from_folder,
 )
+from kwtally.sources.storage import checkpoint_dir
 
 # Made-up report lines, each with its parse, "skipped" or the reason it is rejected.
 LINES = [
@@ -149,3 +153,28 @@ def test_rank_runs_writes_one_sorted_report_per_sound_run(spark, workdir):
     assert [tuple(r) for r in spark.read.parquet(failed).select("run", "value", "reason").collect()] == [
         ("file:/r/run-2", "broken line", "no_tab")
     ]
+
+
+def test_single_file_is_in_order(spark, workdir):
+    counts = spark.range(20_000).selectExpr("cast(id * 7919 % 20000 as string) entity", "'k' keyword", "id cnt").repartition(9)
+    counts_report_sink(counts, f"{workdir}/report", single_file=True)
+    files = [f for f in os.listdir(f"{workdir}/report") if f.startswith("part-")]
+    lines = open(f"{workdir}/report/{files[0]}", encoding="utf-8").read().splitlines()
+    assert len(files) == 1 and lines == sorted(lines, key=lambda x: x.split(":")[0]) and len(lines) == 20_000
+
+
+def test_carriage_return_after_a_count_is_malformed(spark):
+    lines = spark.createDataFrame([("f", 0, "A:sports\t5\r"), ("f", 9, "A:sports\t5 ")], "path string, offset long, value string")
+    assert {r.offset: r.reason for r in parse_report_lines(lines).collect()} == {0: "bad_count", 9: None}
+
+
+def test_query_sets_malformed_lines_aside(spark, sf_small):
+    before = set(glob.glob(f"{local_path(checkpoint_dir(spark))}/malformed-report-lines-*"))
+    report_queries.counts_report_scan(spark, sf_small)
+    (new,) = set(glob.glob(f"{local_path(checkpoint_dir(spark))}/malformed-report-lines-*")) - before
+    want = sorted(map(tuple, report_queries.counts_report_validate(spark, sf_small).collect()))
+    assert want and sorted(map(tuple, spark.read.parquet(new).collect())) == want
+
+
+def local_path(uri):
+    return urlparse(uri).path

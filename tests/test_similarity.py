@@ -50,3 +50,8 @@ def test_clusters_cover_every_entity(spark):
     out = entity_profile_clusters(counts, KEYWORDS).collect()
     assert len(out) == int((vecs.sum(axis=1) > 0).sum())
     assert {r["cluster"] for r in out} <= set(range(4))
+
+
+def test_no_hits_give_no_clusters(spark):
+    counts = spark.createDataFrame([], "entity string, keyword string, cnt long")
+    assert entity_profile_clusters(counts, KEYWORDS).collect() == []
