@@ -300,3 +300,28 @@ def keyword_hits_per_folder_day(spark: SparkSession, data_dir: str) -> DataFrame
         F.sum("hits").cast("long").alias("cnt"), F.count(F.lit(1)).alias("files")
     )
 
+
+def entity_keyword_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``entity, keyword, week_start, cnt``: an entity's hits by week of file modification.
+
+    Weeks begin on Monday in UTC. Only listed, non-hidden files count.
+    """
+    monday = F.date_sub(F.next_day(utc_day("modified_at"), "Mon"), 7)
+    listing = read_table(spark, data_dir, "crawl_files").select("path", monday.alias("week_start"))
+    per_file = C.file_keyword_stats(line_hits(spark, data_dir)).join(listing, "path")
+    return per_file.groupBy("entity", "keyword", "week_start").agg(F.sum("hits").cast("long").alias("cnt"))
+
+
+def keyword_example_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``entity, keyword, pos, path, offset, line``: the lines in which an entity uses a keyword.
+
+    ``pos`` numbers them by path, then offset, so the first few serve as
+    examples. Numbering moves only keys; the text joins in afterwards.
+    """
+    used = line_hits(spark, data_dir).select("path", "offset", "entity", "keyword")
+    numbered = R.number_rows(used, ["path", "offset"], within=["entity", "keyword"])
+    text = lines(spark, data_dir).select("path", "offset", "line").join(
+        used.select("path", "offset").distinct(), ["path", "offset"], "left_semi"
+    )
+    found = numbered.join(text.dropDuplicates(["path", "offset"]), ["path", "offset"])
+    return found.select("entity", "keyword", "pos", "path", "offset", "line")
