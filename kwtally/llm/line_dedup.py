@@ -68,5 +68,5 @@ def _lines(text: str) -> Column:
 
 def _key(line: Column) -> Column:
     """Hash of a line; null for blank ones."""
-    bare = F.trim(line)
+    bare = F.trim(line, F.lit(" \t\r\f\v"))
     return F.when(bare != "", F.xxhash64(bare))

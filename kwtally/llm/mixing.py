@@ -68,7 +68,8 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_RO
     else to the first.
     """
     known = labels.select("doc_id", domain_number().alias("label")).where("label is not null")
-    drawn = known.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
+    known = known.groupBy("doc_id").agg(F.min("label").alias("label"))
+    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     sample = saved(with_terms(labelled, "label"), "labelled-terms")
     named = sorted(int(r.label) for r in sample.select("label").distinct().collect())

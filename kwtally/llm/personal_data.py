@@ -21,7 +21,7 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # What an unknown identifier may look like: a word of six signs or more with a digit in it.
-IDENTIFIER = re.compile(r"(?<!\S)(?=\D{0,63}[0-9])[^\s]{6,64}(?!\S)")
+IDENTIFIER = re.compile(r"(?<!\S)(?=[^\s0-9]{0,63}[0-9])\S{6,64}(?!\S)")
 CONTEXT_WORDS = 2
 MIN_SEEDS = 3
 MIN_CONFIDENCE = 0.8

@@ -94,12 +94,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) ->
     """A vote over at most ``fit_rows`` labelled documents; None when there are none.
 
     ``labels`` holds ``doc_id`` and ``quality`` (0 or 1). Held-out documents
-    and null labels aren't used. The sample is drawn by a hash of the id, and
+    and null labels aren't used; of a repeated ``doc_id``, the lowest label and
+    the first text in order are. The sample is drawn by a hash of the id, and
     only its term vectors come to Spark's driver, 3 kB for each.
     """
-    labelled = labels.where(~is_held_out() & F.col("quality").isin(0, 1)).select("doc_id", "quality")
-    drawn = labelled.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "quality")
+    labelled = labels.where(~is_held_out() & F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    drawn = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    texts = texts.groupBy("doc_id", "quality").agg(F.min("text").alias("text")).select("text", "quality")
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

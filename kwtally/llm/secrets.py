@@ -48,22 +48,23 @@ class SecretScanner:
         """
         data = (text or "").encode()
         table, state, accepting = self.forward.table, self.forward.start, self.forward.accepting
-        ends: list[tuple[int, int]] = []
-        open_at: dict[int, int] = {}
+        ends: list[list[int]] = [[] for _ in self.rules]
         for at, byte in enumerate(data, 1):
             state = table[state + byte]
             if state >= accepting:
                 for rule in self.forward.ends[state]:
-                    if open_at.get(rule) == at - 1:
-                        ends.remove((at - 1, rule))
-                    open_at[rule] = at
-                    ends.append((at, rule))
-        found, passed = [], {}
-        for end, rule in ends:
-            start = self.start_of(rule, data, end, passed.get(rule, 0))
-            if start is not None:
-                passed[rule] = end
-                _, pattern, least = self.rules[rule]
+                    if ends[rule] and ends[rule][-1] == at - 1:
+                        ends[rule][-1] = at
+                    else:
+                        ends[rule].append(at)
+        found = []
+        for rule, (_, pattern, least) in enumerate(self.rules):
+            passed = 0
+            for end in ends[rule]:
+                start = self.start_of(rule, data, end, passed)
+                if start is None:
+                    continue
+                passed = end
                 value = pattern.fullmatch(data, start, end)
                 if len(value["value"] if "value" in pattern.groupindex else value[0]) >= least:
                     found.append((start, rule, end))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, MutableSequence, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 WORD_START = "▁"
 # Nodes a trie may grow to before it starts anew, about 200 MB.
 MAX_NODES = 1_000_000
+# Longer words, such as minified scripts, are segmented without storing nodes.
+LONGEST_SHARED = 1000
 
 
 def read_pieces(model_file: str) -> dict[str, float]:
@@ -61,20 +64,27 @@ class WordTrie(dict):
         if len(self.scores) > self.max_nodes:
             self.start()
         marked = WORD_START + word
+        if len(marked) > LONGEST_SHARED:
+            scores, tokens = array("d", [0.0]), array("q", [0])
+            for end in range(len(marked)):
+                self.grow(range(end + 1), marked, end, scores, tokens)
+            return tokens[-1]
         node, path = 0, [0]
         for end, character in enumerate(marked):
             edge = node << 21 | ord(character)
             after = self.children.get(edge)
             if after is None:
-                after = self.children[edge] = self.grow(path, marked, end)
+                after = self.children[edge] = self.grow(path, marked, end, self.scores, self.tokens)
             node = after
             path.append(node)
         self[word] = count = self.tokens[node]
         return count
 
-    def grow(self, path: list[int], marked: str, end: int) -> int:
-        """A new node for the prefix that ends with character ``end``."""
-        scores, at = self.scores, self.endings
+    def grow(
+        self, path: Sequence[int], marked: str, end: int, scores: MutableSequence[float], counts: MutableSequence[int]
+    ) -> int:
+        """A new node for the prefix that ends with character ``end``; ``path`` holds those of shorter ones."""
+        at = self.endings
         best, tokens = None, 0
         for begin in range(end, -1, -1):
             at = at.get(marked[begin])
@@ -83,12 +93,12 @@ class WordTrie(dict):
             if "" in at:
                 score = at[""] + scores[path[begin]]
                 if best is None or score >= best:
-                    best, tokens = score, self.tokens[path[begin]] + 1
+                    best, tokens = score, counts[path[begin]] + 1
         if best is None:
             size = len(marked[end].encode("utf-8", "surrogatepass"))
-            best, tokens = scores[path[end]] + size * self.unknown, self.tokens[path[end]] + size
+            best, tokens = scores[path[end]] + size * self.unknown, counts[path[end]] + size
         scores.append(best)
-        self.tokens.append(tokens)
+        counts.append(tokens)
         return len(scores) - 1
 
 

@@ -51,6 +51,7 @@ def test_boilerplate_lines(spark):
     rows = [(i, f"own {i}\n\n shared \nfoot {i % 2}", "s", 0) for i in range(20)]
     rows += [(100 + i, "copied page", "s", 0) for i in range(10)]
     rows += [(200, None, "s", 0), (201, "shared", None, 0), (202, "", "s", 0), (203, "shared", "s", 0), (204, "shared", "t", 0)]
+    rows += [(300 + i, f"first {i}\r\n\r\nlast {i}\r", "u", 0) for i in range(10)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, dropped_lines int")
     got = {r.doc_id: (r.text, r.dropped_lines) for r in drop_boilerplate(docs, max_share=0.5).collect()}
     want = {i: (text, 0) for i, text, _, _ in rows}

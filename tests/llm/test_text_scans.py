@@ -36,6 +36,11 @@ def test_secrets_equal_plain_patterns():
         assert [s for s in scanner.spans(text) if s[1] < 3] == sorted(want)
 
 
+def test_many_secrets_in_one_text():
+    text = "0123456789abcdef " * 50_000
+    assert SecretScanner().spans(text) == [(at, 2, at + 16) for at in range(0, len(text), 17)]
+
+
 def test_personal_data_equals_plain_patterns():
     rules = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -57,11 +62,11 @@ def test_personal_data_equals_plain_patterns():
 
 def test_context_finds_unknown_identifiers(spark):
     seeds = [(i, f"Please write to member mail: user{i}@example.org today.") for i in range(20)]
-    rest = [(50, "Please write to member mail: user77_at_home today."), (51, "Part number x99887766 is sold out."), (52, None), (53, "")]
+    rest = [(50, "Please write to member mail: user77_at_home today."), (51, "Part number x99887766 is sold out."), (52, None), (53, ""), (54, "Please write to member mail: somebody 12 times.")]
     docs = spark.createDataFrame([*seeds, *rest], "doc_id long, text string").selectExpr("*", "1 as spans")
     rows = {r.doc_id: r for r in find_personal_data(docs).collect()}
     assert rows[50].spans == "context:29:43" and rows[50].n_email == 0
-    assert [rows[i].spans for i in (51, 52, 53)] == ["", "", ""]
+    assert [rows[i].spans for i in (51, 52, 53, 54)] == [""] * 4
     assert all(rows[i].n_email == 1 and rows[i].spans.startswith("email:29:") for i in range(20))
     assert find_personal_data(docs.limit(0)).count() == 0
 
@@ -98,5 +103,7 @@ def test_tokens_equal_plain_segmentation(spark, max_nodes):
     trie = WordTrie(pieces, max_nodes)
     words = ["".join(draw.choices("abcdé", k=draw.randint(1, 12))) for _ in range(2000)]
     assert [trie[w] for w in words] == [plain_tokens(w, pieces, trie.unknown) for w in words]
+    long = "".join(draw.choices("abcdé", k=3000))
+    assert trie[long] == plain_tokens(long, pieces, trie.unknown) and long not in trie
     docs = spark.createDataFrame([(1, " ".join(words)), (2, None), (2, "")], "doc_id long, text string")
     assert [tuple(r) for r in token_counts(docs, pieces).collect()] == [(1, 2000, sum(trie[w] for w in words)), (2, 0, 0), (2, 0, 0)]
