@@ -1,8 +1,10 @@
 """Nearest keyword profiles against a brute-force comparison of all pairs."""
 
+from fractions import Fraction
+
 import numpy as np
 
-from kwtally.operators.similarity import entity_profile_clusters, grid_sides, similar_entities
+from kwtally.operators.similarity import entity_profile_clusters, nearby_points, profile_points, similar_entities
 
 KEYWORDS = ["education", "politics", "sports", "agriculture"]
 
@@ -33,10 +35,31 @@ def _brute_force(vecs, k=3):
     return sorted(out)
 
 
-def test_grid_sides_end_with_a_covering_grid():
-    for n in (1, 10, 1000, 10**7):
-        sides = grid_sides(n)
-        assert sides[-1] == 1.0 and sides == sorted(sides)
+def test_crowded_profiles_are_not_all_compared(spark):
+    def pairs(n):
+        # Made-up profiles that all point nearly the same way.
+        rng = np.random.default_rng(3)
+        rows = [(f"e{i}", *map(float, v), list(map(float, v))) for i, v in enumerate(rng.integers(100_000, 100_400, (n, 4)))]
+        vectors = spark.createDataFrame(rows, "entity string, k0 double, k1 double, k2 double, k3 double, dir array<double>")
+        return nearby_points(profile_points(vectors, 4, 4).checkpoint(), 4, 4).count()
+
+    few, many = pairs(4000), pairs(8000)
+    assert few < 4000**2 / 10 and many < 3 * few
+
+
+def test_exact_order_of_ties(spark):
+    # Made-up profiles in whole numbers, compared as fractions.
+    rng = np.random.default_rng(8)
+    profiles = {f"e{i:03d}": [int(x) for x in v] for i, v in enumerate(rng.integers(0, 60, (150, 4))) if v.any()}
+    profiles |= {f"t{i}": v for i, v in enumerate([[3, 5, 0, 0], [5, 3, 0, 0], [1, 1, 0, 0], [7, 7, 0, 0], [0, 0, 3, 5], [0, 0, 5, 3]])}
+    rows = [(e, w, x) for e, v in profiles.items() for w, x in zip(KEYWORDS, v) if x]
+    got = {(r.entity, r.rnk): r.other for r in similar_entities(spark.createDataFrame(rows, "entity string, keyword string, cnt long"), KEYWORDS).collect()}
+    want = {}
+    for e, v in profiles.items():
+        cosine = {o: Fraction(sum(x * y for x, y in zip(v, w)) ** 2, sum(y * y for y in w)) for o, w in profiles.items() if o != e}
+        for rank, other in enumerate(sorted(cosine, key=lambda o: (-cosine[o], o))[:3], 1):
+            want[e, rank] = other
+    assert got == want
 
 
 def test_matches_all_pairs(spark):
