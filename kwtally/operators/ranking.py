@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,6 +115,28 @@ def top_k_with_ties(counts: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
     return counts.join(ranks, ["keyword", "cnt"]).select("keyword", "rnk", "entity", "cnt")
 
 
+def ranking_history(day_counts: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """``day, keyword, rnk, entity, cnt``: the ``k`` leaders of a keyword after each of its days.
+
+    ``day_counts`` holds ``day, entity, keyword, cnt``. Counts never fall, so
+    whoever leads after a day led the day before or is among that day's ``k``
+    best. Only those rows, ``k`` for each day, are followed through time.
+    """
+    so_far = Window.partitionBy("keyword", "entity").orderBy("day")
+    grown = day_counts.select("day", "keyword", "entity", F.sum("cnt").over(so_far).cast("long").alias("cnt"))
+    best = top_k(grown, ["keyword", "day"], [F.desc("cnt"), "entity"], k)
+
+    def follow(rows: pd.DataFrame) -> pd.DataFrame:
+        leaders, history = {}, []
+        for day, found in rows.groupby("day"):
+            leaders |= dict(zip(found.entity, found.cnt))
+            leaders = dict(sorted(leaders.items(), key=lambda x: (-x[1], x[0].encode()))[:k])
+            history += [(day, rows.keyword.iloc[0], i, *leader) for i, leader in enumerate(leaders.items(), 1)]
+        return pd.DataFrame(history, columns=["day", "keyword", "rnk", "entity", "cnt"])
+
+    return best.groupBy("keyword").applyInPandas(follow, "day date, keyword string, rnk long, entity string, cnt long")
+
+
 def top_k_by_rate(rates: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
     """``keyword, rnk, entity, hits, rate``: highest hits per thousand tokens."""
     ranked = top_k(rates, ["keyword"], [F.desc("rate"), F.desc("hits"), "entity"], k)

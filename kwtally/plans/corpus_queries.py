@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kwtally.functions.text import DEFAULT_KEYWORDS, entity_of_path, is_hidden
+from kwtally.operators import context as X
 from kwtally.operators import counts as C
 from kwtally.operators import ranking as R
 from kwtally.operators import sketches as S
@@ -21,7 +22,9 @@ from kwtally.operators import tokens as T
 from kwtally.operators.hits import keyword_filter as match_keywords
 from kwtally.operators.similarity import entity_profile_clusters as cluster_profiles
 from kwtally.operators.similarity import similar_entities as nearest_profiles
+from kwtally.operators.token_index import write_token_index
 from kwtally.sources.lines import captured_lines, distinct_lines, read_table, with_folder
+from kwtally.sources.storage import fresh_path
 from kwtally.sources.timeline import files_listed_late, utc_day
 
 
@@ -325,3 +328,31 @@ def keyword_example_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     found = numbered.join(text.dropDuplicates(["path", "offset"]), ["path", "offset"])
     return found.select("entity", "keyword", "pos", "path", "offset", "line")
+
+
+def missed_keyword_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``keyword, form, cnt, entities``: tokens that hold a keyword but aren't hits, such as plurals."""
+    return X.missed_keyword_forms(lines(spark, data_dir))
+
+
+def keyword_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``keyword, neighbour, before, after, lift``: the words that stand next to each keyword."""
+    return X.keyword_neighbours(lines(spark, data_dir))
+
+
+def corpus_token_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``token, path, entity, cnt, lines``: every token by file, written as a table ordered by token.
+
+    The table goes to a new folder ``token-index-...`` under the session's
+    checkpoint folder.
+    """
+    index = fresh_path(spark, "token-index")
+    write_token_index(lines(spark, data_dir), index)
+    return spark.read.parquet(index)
+
+
+def ranking_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``day, keyword, rnk, entity, cnt``: the three leaders after each day of file modification."""
+    stats = _file_stats_with_listing(spark, data_dir)
+    days = stats.groupBy(utc_day("modified_at").alias("day"), "entity", "keyword").agg(F.sum("hits").alias("cnt"))
+    return R.ranking_history(days, 3)

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kwtally.operators.counts import merge_counts as add_counts
+from kwtally.operators.hits import keyword_table_counts
 from kwtally.operators.ranking import number_rows, top_k, top_k_per_keyword
+from kwtally.plans.corpus_queries import lines
 from kwtally.sources.lines import read_table
 from kwtally.sources.reports import counts_report_scan as scan_reports
 from kwtally.sources.reports import counts_report_validate as validate_reports
 from kwtally.sources.reports import parse_report_lines
-from kwtally.sources.storage import fresh_path
+from kwtally.sources.storage import checkpoint_dir, fresh_path
 
 
 def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,3 +138,36 @@ def report_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return out.withColumn("change", F.col("cnt") - F.col("previous_cnt")).where(F.col("change") != 0)
 
+
+
+def report_corpus_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``run, same, changed, gone, missing``: each saved report against a fresh count of the corpus.
+
+    Keys (entity and keyword) are reported with the count they have now, with
+    another, without any hit now, or missing from the report although it has
+    their keyword. The changed ones go, with both counts, to a new folder
+    ``changed-report-keys-...`` under the session's checkpoint folder.
+    """
+    checkpoint_dir(spark)
+    good = scan_reports(report_lines(spark, data_dir))
+    # Sums of 64-bit counts may need more than 64 bits.
+    total = F.sum(F.col("cnt").cast("decimal(20,0)")).alias("reported")
+    reported = good.groupBy("run", "entity", "keyword").agg(total).checkpoint()
+    counted = keyword_table_counts(lines(spark, data_dir), reported.select("keyword"))
+    counted = counted.withColumnRenamed("cnt", "fresh").checkpoint()
+    compared = reported.join(counted, ["entity", "keyword"], "left")
+    changed = compared.where("reported <> fresh").select("run", "entity", "keyword", "reported", "fresh")
+    changed.write.parquet(fresh_path(spark, "changed-report-keys"))
+    keys = counted.groupBy("keyword").agg(F.count("*").alias("keys"))
+    per_keyword = compared.groupBy("run", "keyword").agg(
+        F.count_if(F.col("reported") == F.col("fresh")).alias("same"),
+        F.count_if(F.col("reported") != F.col("fresh")).alias("changed"),
+        F.count_if(F.col("fresh").isNull()).alias("gone"),
+    )
+    missing = F.coalesce("keys", F.lit(0)) - F.col("same") - F.col("changed")
+    return (
+        per_keyword.join(keys, "keyword", "left")
+        .withColumn("missing", missing)
+        .groupBy("run")
+        .agg(*(F.sum(c).alias(c) for c in ("same", "changed", "gone", "missing")))
+    )

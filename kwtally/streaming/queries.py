@@ -17,7 +17,7 @@ from kwtally.plans.corpus_queries import lines
 from kwtally.sources.lines import read_table
 from kwtally.sources.storage import fresh_path
 from kwtally.sources.timeline import utc_day
-from kwtally.streaming import jobs
+from kwtally.streaming import current_pages, jobs
 from kwtally.streaming.counts_table import add_batches, read_counts_table, read_entries, read_latest
 
 WINDOWS_SCHEMA = "window_start timestamp, keyword string, cnt long, last_batch long"
@@ -74,6 +74,16 @@ def sliding_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_latest(spark, table, WINDOWS_SCHEMA).select("window_start", "keyword", "cnt")
 
 
+def current_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``entity, keyword, path, cnt``: hits in each entity's newest page, after all listed files came in."""
+    hits = _hits_by_file(spark, data_dir)
+    checkpoint, table = fresh_path(spark, "pages-stream"), fresh_path(spark, "current-pages")
+    for _ in range(2):
+        stream = table_stream(spark, data_dir, "crawl_files", jobs.LISTING_SCHEMA)
+        current_pages.keep_current_pages(spark, stream, hits, checkpoint, table)
+    return current_pages.current_page_counts(spark, table)
+
+
 def incremental_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """``entity, keyword, cnt, last_batch`` after adding every listing day, one re-run included.
 
