@@ -94,26 +94,37 @@ def rates_for_targets(members: DataFrame, targets: dict[str, float] = TARGETS) -
     Minimises the squared distance between the expected tokens of each domain
     and its target share of all tokens, over rates of zero or more, by
     projected gradient steps from a rate of 1. Each step needs only the
-    domains' sums, so a rate is kept as a formula of the document's posteriors
-    and the sums so far, and nothing is stored between steps. Targets that the
-    documents can't reach are approached.
+    domains' sums, so a document's rate follows from its posteriors and the
+    list of steps so far, and nothing is stored between steps. Targets that
+    the documents can't reach are approached.
     """
     share = [targets.get(d, 0.0) / sum(targets.values()) for d in DOMAINS]
     total = members.agg(F.sum("n_tokens")).first()[0]
-    rate = F.lit(1.0)
     if not total:
-        return members.withColumn("rate", rate)
+        return members.withColumn("rate", F.lit(1.0))
     weight = F.col("n_tokens") / F.lit(float(total))
-    part = [F.get("domains", F.lit(i)) for i in range(len(DOMAINS))]
+    steps: list[list[float]] = []
     scale = None
     for _ in range(STEPS):
-        now = members.agg(*(F.sum(rate * weight * p) for p in part)).first()
+        weighted = members.select("domains", (_rate(steps) * weight).alias("weight"))
+        now = weighted.agg(*(F.sum(F.col("weight") * F.get("domains", F.lit(i))) for i in range(len(DOMAINS)))).first()
         scale = scale or [max(x, LEAST_SHARE) for x in now]
         if all(abs(x - s) < CLOSE for x, s in zip(now, share)):
             break
-        pull = [(x - s) / c for x, s, c in zip(now, share, scale)]
-        rate = F.greatest(F.lit(0.0), rate - reduce(Column.__add__, (p * F.lit(g) for p, g in zip(part, pull))))
-    return members.withColumn("rate", rate)
+        steps.append([(x - s) / c for x, s, c in zip(now, share, scale)])
+    return members.withColumn("rate", _rate(steps))
+
+
+def _rate(steps: list[list[float]]) -> Column:
+    """A document's rate after ``steps``, each of which has one number for every domain."""
+    if not steps:
+        return F.lit(1.0)
+
+    def after(rate: Column, step: Column) -> Column:
+        moves = (F.get("domains", F.lit(i)) * F.get(step, F.lit(i)) for i in range(len(DOMAINS)))
+        return F.greatest(F.lit(0.0), rate - reduce(Column.__add__, moves))
+
+    return F.aggregate(F.array(*(F.array(*map(F.lit, s)) for s in steps)), F.lit(1.0), after)
 
 
 def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
