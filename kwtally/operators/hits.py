@@ -68,25 +68,6 @@ def _per_line(found: DataFrame) -> DataFrame:
     )
 
 
-def keyword_table_hits(corpus: DataFrame, keywords: DataFrame, separators: str | None = None) -> DataFrame:
-    """Like :func:`keyword_filter` for a keyword table ``keyword`` of any size.
-
-    The tokens meet the keywords in a semi-join. Spark broadcasts keywords
-    whose size in bytes allows it, otherwise both sides shuffle on the keyword
-    and adaptive execution splits hot keywords.
-    """
-    words = keywords.select("keyword").where(F.col("keyword").isNotNull()).distinct()
-    keyed = all(c in corpus.columns for c in LINE_KEY)
-    cols = [*LINE_KEY, "entity"] if keyed else ["entity"]
-    exploded = corpus.select(
-        *cols, F.posexplode(token_pieces("line", separators)).alias("pos", "token")
-    ).select(*cols, "pos", F.lower("token").alias("keyword"))
-    found = exploded.join(words, "keyword", "left_semi")
-    if not keyed:
-        return found.select("entity", "keyword", F.lit(1).cast("long").alias("hits"))
-    return _per_line(found)
-
-
 def keyword_table_counts(corpus: DataFrame, keywords: DataFrame, separators: str | None = None) -> DataFrame:
     """``entity, keyword, cnt`` for a keyword table whose words are frequent.
 
@@ -101,4 +82,3 @@ def keyword_table_counts(corpus: DataFrame, keywords: DataFrame, separators: str
     pieces = corpus.select("entity", F.explode(token_pieces("line", separators)).alias("token"))
     found = pieces.select("entity", F.lower("token").alias("keyword")).join(words, "keyword", "left_semi")
     return found.groupBy("entity", "keyword").agg(F.count(F.lit(1)).alias("cnt"))
-

@@ -279,11 +279,11 @@ def entity_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``name, keyword, cnt, entities``: counts per entity name without its file extension.
 
     One region is often saved as ``Ab``, ``Ab.html`` and ``Ab.txt``; this adds
-    their counts together. The extension is a final ``.`` followed by one to
-    five letters or digits; a name that is only an extension keeps it.
+    their counts together. The extension is a final ``.`` followed by letters
+    or digits; a name that is only an extension keeps it.
     """
     named = counts(spark, data_dir).withColumn(
-        "name", F.regexp_replace("entity", r"(?<=.)\.[A-Za-z0-9]{1,5}$", "")
+        "name", F.regexp_replace("entity", r"(?<=.)\.[A-Za-z0-9]+$", "")
     )
     return named.groupBy("name", "keyword").agg(
         F.sum("cnt").cast("long").alias("cnt"), F.count(F.lit(1)).alias("entities")
