@@ -60,6 +60,22 @@ def test_boilerplate_lines(spark):
     assert drop_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_headers_and_footers_of_a_mixed_site(spark):
+    """Pages made up for the test: one in 25 is French, one in 200 carries a licence; body lines recur by chance."""
+    rows = []
+    for i in range(2000):
+        body = [f"line {j} of page {i}" for j in range(8)]
+        if i % 250 == 0:
+            body[4] = "Thanks."
+        if i % 700 == 0:
+            body[0] = "Hello."
+        head = "Accueil | Contact" if i % 25 == 0 else "Home | Contact"
+        foot = ["All rights reserved."] if i % 200 == 7 else []
+        rows.append((i, "\n".join([head, *body, *foot]), "\n".join(body), "s"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, body string, source string")
+    assert drop_boilerplate(docs).where("text != body").count() == 0
+
+
 def test_leaks_with_other_values(spark):
     item = "Ann has 12 apples and gives 5 kg of them to her brother Bob. How many does Ann keep for 12 days?"
     other = item.replace("12", "34").replace("Ann", "Eve").replace("5 kg", "7 lbs".replace("lbs", "pounds"))
