@@ -29,24 +29,31 @@ NAME_WORD = rf"\p{{Lu}}{STARTS_WORD}[\p{{L}}\p{{M}}]*\p{{Ll}}[{IN_WORD}]*"
 UNIT_WORD = f"({NUMBER}{GAP})(?:{'|'.join(UNITS)})(?![{IN_WORD}])"
 
 
-def with_template(texts: DataFrame, key: str) -> DataFrame:
-    """``key, words, template``: the words of ``text``, as written and with placeholders.
+def with_templates(texts: DataFrame, key: str) -> DataFrame:
+    """``key, words, named``: the words of ``text``, as written and with placeholders.
 
     Words are runs of letters and digits; ``1,000.5`` is one word. In the
     template they are in lower case, and numbers, units after a number and
-    names become placeholders. A name is any word with a capital at its start
-    and a small letter after it, so the first word of a sentence counts as one
-    wherever the sentence stands.
+    names become placeholders. A name is any word with a
+    capital at its start and a small letter after it, so the first word of a
+    sentence counts as one wherever the sentence stands.
     """
     whole = F.regexp_replace("text", r"[.,](?<=[0-9].)(?=[0-9])", "")
-    template = F.regexp_replace(F.regexp_replace("whole", NUMBER_WORD, NUMBER), NAME_WORD, NAME)
-    template = F.regexp_replace(F.lower(template), UNIT_WORD, f"$1{UNIT}")
 
     def words(text: str | Column) -> Column:
         return F.array_remove(F.split(text, GAP), "")
 
-    return texts.select(key, whole.alias("whole")).select(
-        key, words("whole").alias("words"), words(template).alias("template")
+    def template(text: str | Column) -> Column:
+        return words(F.regexp_replace(F.lower(text), UNIT_WORD, f"$1{UNIT}"))
+
+    return (
+        texts.select(key, whole.alias("whole"))
+        .select(key, "whole", F.regexp_replace("whole", NUMBER_WORD, NUMBER).alias("counted"))
+        .select(
+            key,
+            words("whole").alias("words"),
+            template(F.regexp_replace("counted", NAME_WORD, NAME)).alias("named"),
+        )
     )
 
 
@@ -57,8 +64,13 @@ def window_hashes(template: str) -> Column:
 
 
 def windows_with_slots(texts: DataFrame, key: str) -> DataFrame:
-    """``key, window, slots``: every distinct window with the words its placeholders stand for."""
-    placed = with_template(texts, key).select("*", F.posexplode(window_hashes("template")).alias("at", "window"))
+    """``key, kind, at, window, slots``: every window of the template, its place and what its placeholders stand for."""
+    kinds = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("template")) for kind in ("named",)))
+    placed = (
+        with_templates(texts, key)
+        .select(key, "words", F.inline(kinds))
+        .select("*", F.posexplode(window_hashes("template")).alias("at", "window"))
+    )
     pairs = F.arrays_zip(
         F.slice("template", F.col("at") + 1, WINDOW_WORDS).alias("t"),
         F.slice("words", F.col("at") + 1, WINDOW_WORDS).alias("w"),
@@ -66,7 +78,18 @@ def windows_with_slots(texts: DataFrame, key: str) -> DataFrame:
     slots = F.transform(
         F.filter(pairs, lambda x: x["t"].isin(NUMBER, UNIT, NAME)), lambda x: F.lower(x["w"])
     )
-    return placed.select(key, "window", slots.alias("slots")).distinct()
+    return placed.select(key, "kind", "at", "window", slots.alias("slots"))
+
+
+def _stretches(start: Column, width: Column) -> Column:
+    """The stretches of a document in which an item that starts at ``start`` is looked for.
+
+    These are the whole document, and cells of two grids shifted by half a
+    cell. Two versions of an item never start in one cell, and the windows of
+    one version share a cell even when some words were added or left out.
+    """
+    cells = [F.lit(0), F.floor(start / width), F.floor(start / width + 0.5)]
+    return F.array(*(F.struct(F.lit(i).alias("grid"), cell.cast("long").alias("cell")) for i, cell in enumerate(cells)))
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
@@ -76,8 +99,10 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
     placeholders, and compared by windows of ``WINDOW_WORDS`` words. A document
     holds an item when it has at least ``min_share`` of the item's distinct
     windows, counting only those whose placeholders are filled consistently: a
-    value of the item must always meet the same value in the document.
-    ``changed`` tells that some value differs.
+    value of the item must always meet the same value. That is asked of each
+    place where the item may stand, so a document can hold several versions of
+    it, and of the document as a whole. ``share`` and ``changed``, which tells
+    that some value differs, are those of the closest version.
 
     Null texts and items with fewer words than a window match nothing. Rows
     with a null ``doc_id`` or ``item_id`` are left out, repeated rows count
@@ -85,45 +110,59 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
     ignored.
     """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
-    items = saved(windows_with_slots(items, "item_id"), "benchmark-windows")
+    items = saved(windows_with_slots(items, "item_id").distinct(), "benchmark-windows")
     known = items.select("window").distinct()
     if known.count() <= BROADCAST_HASHES:
         known = F.broadcast(known)
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     suspects = saved(
-        with_template(texts, "doc_id")
-        .select("doc_id", F.explode(F.array_distinct(window_hashes("template"))).alias("window"))
+        with_templates(texts, "doc_id")
+        .select("doc_id", F.explode(F.array_distinct(window_hashes("named"))).alias("window"))
         .join(known, "window", "left_semi")
         .groupBy("doc_id")
         .agg(F.count("*").alias("windows")),
         "suspect-documents",
     )
     # A document needs at least min_share of the shortest item's windows.
-    least = items.groupBy("item_id").agg(F.countDistinct("window").alias("all_windows"))
-    shortest = least.agg(F.min("all_windows")).first()[0] or 0
+    sizes = items.groupBy("item_id", "kind").agg(
+        F.countDistinct("window").alias("all_windows"), F.ceil((F.max("at") + 1) / 2).alias("width")
+    )
+    shortest = sizes.agg(F.min("all_windows")).first()[0] or 0
     suspects = suspects.where(F.col("windows") >= min_share * shortest).select("doc_id")
     held = windows_with_slots(texts.join(suspects, "doc_id", "left_semi"), "doc_id")
+    held = held.withColumnsRenamed({"slots": "doc_slots", "at": "doc_at"})
+    version = ["doc_id", "item_id", "kind", "stretch"]
     both = saved(
-        held.withColumnRenamed("slots", "doc_slots").join(items, "window"), "matching-windows"
-    ).withColumn("filled", F.arrays_zip("slots", "doc_slots"))
-    votes = both.select("doc_id", "item_id", F.explode("filled").alias("x")).groupBy("doc_id", "item_id", "x")
+        held.join(items.join(sizes, ["item_id", "kind"]), ["kind", "window"])
+        .select(
+            *version[:3],
+            F.explode(_stretches(F.col("doc_at") - F.col("at"), F.col("width"))).alias("stretch"),
+            "window",
+            "all_windows",
+            F.arrays_zip("slots", "doc_slots").alias("filled"),
+        )
+        .distinct(),
+        "matching-windows",
+    )
+    votes = both.select(*version, F.explode("filled").alias("x")).groupBy(*version, "x")
     chosen = (
         votes.agg(F.count("*").alias("n"))
-        .groupBy("doc_id", "item_id", F.col("x.slots").alias("value"))
+        .groupBy(*version, F.col("x.slots").alias("value"))
         .agg(F.max(F.struct("n", F.col("x.slots") == F.col("x.doc_slots"), "x.doc_slots")).alias("best"))
-        .groupBy("doc_id", "item_id")
+        .groupBy(*version)
         .agg(F.map_from_entries(F.collect_list(F.struct("value", "best.doc_slots"))).alias("filling"))
     )
     fits = F.forall("filled", lambda x: F.element_at("filling", x["slots"]) == x["doc_slots"])
     differs = F.exists("filled", lambda x: x["slots"] != x["doc_slots"])
     return (
-        both.join(chosen, ["doc_id", "item_id"], "left")
+        both.join(chosen, version, "left")
         .where((F.size("filled") == 0) | fits)
-        .groupBy("doc_id", "item_id")
+        .groupBy(*version, "all_windows")
         .agg(F.countDistinct("window").alias("found"), F.max(differs).alias("changed"))
-        .join(least, "item_id")
         .where(F.col("found") >= min_share * F.col("all_windows"))
-        .select("doc_id", "item_id", (F.col("found") / F.col("all_windows")).alias("share"), "changed")
+        .groupBy("doc_id", "item_id")
+        .agg(F.max(F.struct((F.col("found") / F.col("all_windows")).alias("share"), (~F.col("changed")).alias("same"))).alias("best"))
+        .select("doc_id", "item_id", "best.share", (~F.col("best.same")).alias("changed"))
     )
 
 

@@ -93,6 +93,19 @@ def test_leaks_with_other_values(spark):
     assert leaked_items(docs, benchmark.limit(0)).count() == leaked_items(docs.limit(0), benchmark).count() == 0
 
 
+def drill(*values):
+    return "{} had {} red pens and {} blue pens, {} took {} of them home and left {} on the desk by the door".format(*values)
+
+
+def test_leaks_among_versions_of_one_question(spark):
+    item, one, two = drill("Ann", 12, 5, "Bob", 3, 14), drill("Eve", 20, 8, "Tom", 6, 22), drill("Kim", 31, 9, "Lea", 7, 33)
+    texts = [f"{one}. {two}.", f"{one}. {item}. {two}.", f"{one}. {one}. {two}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = {r.doc_id: (r.share, r.changed) for r in leaked_items(docs, benchmark).collect()}
+    assert got == {0: (1.0, True), 1: (1.0, False), 2: (1.0, True)}
+
+
 def test_rates_reach_targets(spark, corpus):
     docs, labels = corpus
     targets = {"clean": 0.7, "toxic": 0.2, "poor": 0.1}
