@@ -30,13 +30,14 @@ UNIT_WORD = f"({NUMBER}{GAP})(?:{'|'.join(UNITS)})(?![{IN_WORD}])"
 
 
 def with_templates(texts: DataFrame, key: str) -> DataFrame:
-    """``key, words, named``: the words of ``text``, as written and with placeholders.
+    """``key, words, named, plain``: the words of ``text``, as written and with placeholders.
 
-    Words are runs of letters and digits; ``1,000.5`` is one word. In the
-    template they are in lower case, and numbers, units after a number and
-    names become placeholders. A name is any word with a
+    Words are runs of letters and digits; ``1,000.5`` is one word. In both
+    templates they are in lower case, and numbers and units after a number
+    become placeholders. In ``named``, names do too. A name is any word with a
     capital at its start and a small letter after it, so the first word of a
-    sentence counts as one wherever the sentence stands.
+    sentence counts as one wherever the sentence stands. ``plain`` keeps names
+    as words, so it is the same for a text in capitals or small letters.
     """
     whole = F.regexp_replace("text", r"[.,](?<=[0-9].)(?=[0-9])", "")
 
@@ -44,7 +45,8 @@ def with_templates(texts: DataFrame, key: str) -> DataFrame:
         return F.array_remove(F.split(text, GAP), "")
 
     def template(text: str | Column) -> Column:
-        return words(F.regexp_replace(F.lower(text), UNIT_WORD, f"$1{UNIT}"))
+        # The capital form of a sharp s is SS.
+        return words(F.regexp_replace(F.replace(F.lower(text), F.lit("ß"), F.lit("ss")), UNIT_WORD, f"$1{UNIT}"))
 
     return (
         texts.select(key, whole.alias("whole"))
@@ -53,6 +55,7 @@ def with_templates(texts: DataFrame, key: str) -> DataFrame:
             key,
             words("whole").alias("words"),
             template(F.regexp_replace("counted", NAME_WORD, NAME)).alias("named"),
+            template("counted").alias("plain"),
         )
     )
 
@@ -64,8 +67,8 @@ def window_hashes(template: str) -> Column:
 
 
 def windows_with_slots(texts: DataFrame, key: str) -> DataFrame:
-    """``key, kind, at, window, slots``: every window of the template, its place and what its placeholders stand for."""
-    kinds = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("template")) for kind in ("named",)))
+    """``key, kind, at, window, slots``: every window of both templates, its place and what its placeholders stand for."""
+    kinds = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("template")) for kind in ("named", "plain")))
     placed = (
         with_templates(texts, key)
         .select(key, "words", F.inline(kinds))
@@ -104,6 +107,10 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
     it, and of the document as a whole. ``share`` and ``changed``, which tells
     that some value differs, are those of the closest version.
 
+    Names are known by their capitals. Windows in which names stay as words are
+    compared as well, so copies in other letter case are found, though not when
+    their names were changed too.
+
     Null texts and items with fewer words than a window match nothing. Rows
     with a null ``doc_id`` or ``item_id`` are left out, repeated rows count
     once, and an empty table on either side gives no rows. Other columns are
@@ -115,12 +122,14 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
     if known.count() <= BROADCAST_HASHES:
         known = F.broadcast(known)
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
+    # Short texts give a null window, which matches nothing.
     suspects = saved(
         with_templates(texts, "doc_id")
-        .select("doc_id", F.explode(F.array_distinct(window_hashes("named"))).alias("window"))
+        .select("doc_id", F.explode_outer(F.array("named", "plain")).alias("template"))
+        .select("doc_id", F.explode_outer(window_hashes("template")).alias("window"))
         .join(known, "window", "left_semi")
         .groupBy("doc_id")
-        .agg(F.count("*").alias("windows")),
+        .agg(F.countDistinct("window").alias("windows")),
         "suspect-documents",
     )
     # A document needs at least min_share of the shortest item's windows.

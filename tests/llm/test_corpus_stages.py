@@ -106,6 +106,15 @@ def test_leaks_among_versions_of_one_question(spark):
     assert got == {0: (1.0, True), 1: (1.0, False), 2: (1.0, True)}
 
 
+def test_leaks_in_other_letter_case(spark):
+    item = "Ann has 12 apples. Her brother Bob lives in Große Straße. He gets 5 kg. How many does Ann keep for Eve?"
+    docs = spark.createDataFrame([(1, item.lower()), (2, item.upper()), (3, item.title())], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = {r.doc_id: (r.share, r.changed) for r in leaked_items(docs, benchmark).collect()}
+    assert got[1] == (1.0, False) and got[3] == (1.0, False)
+    assert got[2][0] == 1.0
+
+
 def test_rates_reach_targets(spark, corpus):
     docs, labels = corpus
     targets = {"clean": 0.7, "toxic": 0.2, "poor": 0.1}
