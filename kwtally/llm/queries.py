@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kwtally.llm.decontamination import leaked_items
 from kwtally.llm.embedding_dedup import near_duplicate_vectors
@@ -18,6 +19,7 @@ from kwtally.llm.quality import score_documents
 from kwtally.llm.secrets import find_secrets
 from kwtally.llm.simhash import near_duplicates
 from kwtally.llm.token_counts import read_pieces, token_counts
+from kwtally.llm.url_filter import ALLOW, BLOCK, filter_urls
 from kwtally.llm.warc import archive_pages
 from kwtally.sources.lines import read_table
 
@@ -71,3 +73,16 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds personal data."""
     return find_personal_data(read_table(spark, data_dir, "documents"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked.
+
+    The number that ends an address's path is that of the page's document, so
+    ``labels`` tells which addresses led to poor or toxic texts.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    document = F.nullif(F.regexp_extract("url", r"://[^?#]*/(\d+)", 1), F.lit("")).try_cast("long")
+    poor = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.when(poor, BLOCK).otherwise(ALLOW).alias("verdict"))
+    return filter_urls(pages, pages.select("url", document.alias("doc_id")).join(labels, "doc_id"))
