@@ -2,8 +2,8 @@
 
 Token counts, a quality classifier, web archives with a capture index,
 near-duplicate search over embeddings and texts, source mixing, benchmark
-decontamination, boilerplate removal, and searches for secrets and personal
-data. Each module holds one operator; ``queries`` applies them to stored
+decontamination, boilerplate removal, searches for secrets and personal data,
+conversation repair, URL filtering and phrase mining. Each module holds one operator; ``queries`` applies them to stored
 tables.
 """
 

@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kwtally.llm.collocations import collocations
 from kwtally.llm.decontamination import leaked_items
 from kwtally.llm.embedding_dedup import near_duplicate_vectors
 from kwtally.llm.line_dedup import drop_boilerplate
@@ -86,3 +87,8 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     poor = (F.col("quality") == 0) | (F.col("toxic") == 1)
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.when(poor, BLOCK).otherwise(ALLOW).alias("verdict"))
     return filter_urls(pages, pages.select("url", document.alias("doc_id")).join(labels, "doc_id"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language in ``documents`` whose words belong together most."""
+    return collocations(read_table(spark, data_dir, "documents"))
