@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,8 +30,8 @@ UNKNOWN = "und"
 
 # Everything that ends a piece becomes a full stop, and a tab a space.
 ENDS_PIECE = bytes.maketrans(b",;:!?\n\v\f\r\t", b"." * 9 + b" ")
-# Words that a task counts together before it passes the counts on.
-WORDS_AT_ONCE = 2_000_000
+# Bytes of text that a task counts together before it passes the counts on.
+BYTES_AT_ONCE = 24_000_000
 # Sets of phrases are sent to the tasks as 8 MB of bits, whatever their size.
 # Phrases that share a bit by chance are counted for nothing, never wrongly.
 BITS = 1 << 26
@@ -38,18 +39,20 @@ BLOCK = 1 << 15
 TURN = 7
 
 
-class Numbers(dict):
-    """Numbers things from 0 in order of appearance."""
+def numbered_words(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
+    """The words of some texts as numbers, and the words that these stand for.
 
-    def __missing__(self, thing: bytes) -> int:
-        self[thing] = number = len(self)
-        return number
-
-
-def words_and_breaks(text: str | None) -> list[bytes]:
-    """The words of a text, A-Z in lower case, with ``.`` around each piece."""
-    data = (text or "").encode("utf-8", "surrogatepass").lower().translate(ENDS_PIECE)
-    return [b".", *data.replace(b".", b" . ").split(), b"."]
+    The text of a word starts after one space and ends before the next. ``.``,
+    which no word can be, stands around every piece.
+    """
+    data = b" . ".join([b" . ", *texts, b" "])
+    after = np.flatnonzero(np.frombuffer(data, np.uint8) == 32) + 1
+    ends = pa.py_buffer(np.concatenate([[0], after]).astype(np.int64))
+    found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(after), [None, ends, pa.py_buffer(data)]).dictionary_encode()
+    words = pc.binary_slice(found.dictionary, 0, -1).cast(pa.string())
+    ids = found.indices.to_numpy()
+    # Between two spaces in a row there is nothing.
+    return ids[ids != pc.index(words, "").as_py()], words
 
 
 def phrase_bit(lang: str, phrase: str) -> Column:
@@ -70,56 +73,48 @@ def bit_set(phrases: DataFrame) -> np.ndarray:
 
 
 class Counter:
-    """Counts phrases of texts that a task reads, a few million words at a time."""
+    """Counts phrases in the texts that a task reads, many texts at a time."""
 
     def __init__(self, sizes: tuple[int, ...], pairs: np.ndarray | None, heads: np.ndarray | None, tails: np.ndarray | None):
         self.sizes, self.pairs, self.heads, self.tails = sizes, pairs, heads, tails
-        self.start()
-
-    def start(self) -> None:
-        self.numbers, self.texts, self.held = Numbers({b".": 0}), {}, 0
+        self.texts: dict[str, list[bytes]] = {}
+        self.held = 0
 
     def add(self, lang: str, text: str | None) -> None:
-        words = words_and_breaks(text)
-        self.texts.setdefault(lang, []).append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
-        self.held += len(words)
+        data = (text or "").encode().lower().translate(ENDS_PIECE).replace(b".", b" . ")
+        self.texts.setdefault(lang, []).append(data)
+        self.held += len(data)
 
     def counts(self) -> Iterator[pa.RecordBatch]:
         """``lang, size, phrase, cnt`` of what was added since the last call."""
-        words = list(self.numbers)
-        hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), np.uint64, len(words))
         for lang, texts in self.texts.items():
-            ids = np.concatenate(texts)
-            seed = np.uint64(xxhash.xxh64_intdigest(lang.encode(), 42))
+            ids, words = numbered_words(texts)
+            hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words.to_pylist()), np.uint64, len(words))
+            spoken = ids != pc.index(words, ".").as_py()
+            seed = np.uint64(xxhash.xxh64_intdigest(lang, 42))
             for size in self.sizes:
-                at = self.places(ids, hashes, seed, size)
-                if not len(at):
-                    continue
-                codes = ids[at]
+                at = self.places(ids, spoken, hashes, seed, size)
+                codes = ids[at].astype(np.int64)
                 for step in range(1, size):
-                    codes = np.unique(codes << 32 | ids[at + step], return_inverse=True)[1]
-                _, first, counts = np.unique(codes, return_index=True, return_counts=True)
-                phrases = [b" ".join([words[i] for i in ids[x : x + size].tolist()]) for x in at[first].tolist()]
-                for some in range(0, len(phrases), 100_000):
-                    part = slice(some, some + 100_000)
-                    rows = len(counts[part])
-                    yield pa.record_batch(
-                        [
-                            pa.array([lang] * rows),
-                            pa.array([size] * rows, pa.int32()),
-                            pa.array(phrases[part], pa.binary()).cast(pa.string()),
-                            pa.array(counts[part], pa.int64()),
-                        ],
-                        ["lang", "size", "phrase", "cnt"],
-                    )
-        self.start()
-
-    def places(self, ids: np.ndarray, hashes: np.ndarray, seed: np.uint64, size: int) -> np.ndarray:
+                    codes = pa.array(codes << 32 | ids[at + step]).dictionary_encode().indices.to_numpy().astype(np.int64)
+                # Equal phrases have equal codes; any of their places tells the words.
+                cnt = np.bincount(codes)
+                place = np.zeros(len(cnt), np.int64)
+                place[codes] = at
+                place, cnt = place[cnt > 0], cnt[cnt > 0]
+                for some in range(0, len(cnt), 100_000):
+                    starts = place[some : some + 100_000]
+                    phrases = pc.binary_join_element_wise(*(words.take(pa.array(ids[starts + i])) for i in range(size)), " ")
+                    columns = [pa.array([lang] * len(starts)), pa.array(np.full(len(starts), size, np.int32)), phrases]
+                    yield pa.record_batch([*columns, pa.array(cnt[some : some + 100_000])], ["lang", "size", "phrase", "cnt"])
+        self.texts, self.held = {}, 0
+
+    def places(self, ids: np.ndarray, spoken: np.ndarray, hashes: np.ndarray, seed: np.uint64, size: int) -> np.ndarray:
         """Where the phrases of ``size`` words that are to be counted start."""
         many = len(ids) - size + 1
         if many < 1:
             return np.empty(0, np.int64)
-        at = np.flatnonzero(np.logical_and.reduce([ids[i : i + many] != 0 for i in range(size)]))
+        at = np.flatnonzero(np.logical_and.reduce([spoken[i : i + many] for i in range(size)]))
 
         def among(bits: np.ndarray, start: int, length: int) -> np.ndarray:
             mixed = np.full(len(at), seed)
@@ -151,7 +146,7 @@ def count_phrases(docs: DataFrame, sizes: tuple[int, ...], *sets: np.ndarray) ->
         for batch in batches:
             for lang, text in zip(batch.column(0), batch.column(1)):
                 counter.add(lang.as_py(), text.as_py())
-                if counter.held > WORDS_AT_ONCE:
+                if counter.held > BYTES_AT_ONCE:
                     yield from counter.counts()
         yield from counter.counts()
 

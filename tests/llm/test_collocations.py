@@ -45,7 +45,7 @@ def made_up(seed, rows):
 
 
 def test_equals_counting_everything(spark, monkeypatch):
-    monkeypatch.setattr(module, "WORDS_AT_ONCE", 500)
+    monkeypatch.setattr(module, "BYTES_AT_ONCE", 2000)
     rows = [*made_up(1, 300), ("fr", None), ("es", ""), ("und", "X y " * 20_000)]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "lang string, text string, rank int")
     for top, spare in ((2000, 2), (15, 2), (6, 1)):
