@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kwtally.llm.tables import saved
@@ -60,10 +60,10 @@ def with_templates(texts: DataFrame, key: str) -> DataFrame:
     )
 
 
-def window_hashes(template: str) -> Column:
-    """A hash of every ``WINDOW_WORDS`` words in a row; none for shorter texts."""
-    starts = F.when(F.size(template) >= WINDOW_WORDS, F.sequence(F.lit(1), F.size(template) - (WINDOW_WORDS - 1)))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(template, i, WINDOW_WORDS)))
+def window_hashes(template: str, words: int = WINDOW_WORDS) -> Column:
+    """A hash of every ``words`` words in a row; none for shorter texts."""
+    starts = F.when(F.size(template) >= words, F.sequence(F.lit(1), F.size(template) - (words - 1)))
+    return F.transform(starts, lambda i: F.xxhash64(F.slice(template, i, words)))
 
 
 def windows_with_slots(texts: DataFrame, key: str) -> DataFrame:
@@ -84,6 +84,24 @@ def windows_with_slots(texts: DataFrame, key: str) -> DataFrame:
     return placed.select(key, "kind", "at", "window", slots.alias("slots"))
 
 
+def short_items_held(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """``doc_id, item_id, share, changed`` for the items with fewer words than a window.
+
+    Such an item is a window of its own, and a document holds it when it has
+    the same words in a row in any letter case. With placeholders, so few words
+    would fit far too much.
+    """
+    lower = lambda df, key: with_templates(df, key).select(key, F.transform("words", F.lower).alias("words"))
+    short = saved(lower(items, "item_id").where(F.size("words").between(1, WINDOW_WORDS - 1)).distinct(), "short-items")
+    lengths = sorted(r[0] for r in short.select(F.size("words")).distinct().collect())
+    if not lengths:
+        return short.select(F.lit(0).alias("doc_id"), "item_id", F.lit(1.0).alias("share"), F.lit(False).alias("changed"))
+    windows = F.array_distinct(F.flatten(F.array(*(F.coalesce(window_hashes("words", n), F.array().cast("array<bigint>")) for n in lengths))))
+    held = lower(texts, "doc_id").select("doc_id", F.explode(windows).alias("window"))
+    found = held.join(short.select("item_id", F.xxhash64("words").alias("window")), "window").select("doc_id", "item_id").distinct()
+    return found.select("doc_id", "item_id", F.lit(1.0).alias("share"), F.lit(False).alias("changed"))
+
+
 def _stretches(start: Column, width: Column) -> Column:
     """The stretches of a document in which an item that starts at ``start`` is looked for.
 
@@ -95,6 +113,24 @@ def _stretches(start: Column, width: Column) -> Column:
     return F.array(*(F.struct(F.lit(i).alias("grid"), cell.cast("long").alias("cell")) for i, cell in enumerate(cells)))
 
 
+def candidate_pairs(held: DataFrame, items: DataFrame, sizes: DataFrame, min_share: float) -> DataFrame:
+    """``doc_id, item_id, kind`` for the documents that may hold enough of an item's windows.
+
+    A document may lack some of the windows. Whichever these are, it has one at
+    least of any larger number, so only that many of an item are looked up: the
+    ones that fewest windows of documents equal. Openings that many questions
+    share so bring no documents and items together by themselves.
+    """
+    often = held.groupBy("kind", "window").agg(F.count("*").alias("places"))
+    distinct = items.select("item_id", "kind", "window").distinct().join(often, ["kind", "window"], "left")
+    rarest = F.row_number().over(Window.partitionBy("item_id", "kind").orderBy(F.coalesce("places", F.lit(0)), "window"))
+    looked_up = F.col("all_windows") - F.ceil(min_share * F.col("all_windows")) + 1
+    telling = distinct.withColumn("nth", rarest).join(sizes, ["item_id", "kind"]).where(F.col("nth") <= looked_up)
+    return held.select("doc_id", "kind", "window").join(telling.select("item_id", "kind", "window"), ["kind", "window"]).select(
+        "doc_id", "item_id", "kind"
+    ).distinct()
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """``doc_id, item_id, share, changed``: which documents hold which benchmark items.
 
@@ -111,13 +147,14 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
     compared as well, so copies in other letter case are found, though not when
     their names were changed too.
 
-    Null texts and items with fewer words than a window match nothing. Rows
-    with a null ``doc_id`` or ``item_id`` are left out, repeated rows count
+    Items with fewer words than a window are found when a document holds just
+    these words in a row, in any letter case. Null texts, and items without
+    words, match nothing. Rows with a null ``doc_id`` or ``item_id`` are left out, repeated rows count
     once, and an empty table on either side gives no rows. Other columns are
     ignored.
     """
-    items = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
-    items = saved(windows_with_slots(items, "item_id").distinct(), "benchmark-windows")
+    benchmark = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
+    items = saved(windows_with_slots(benchmark, "item_id").distinct(), "benchmark-windows")
     known = items.select("window").distinct()
     if known.count() <= BROADCAST_HASHES:
         known = F.broadcast(known)
@@ -139,10 +176,12 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
     shortest = sizes.agg(F.min("all_windows")).first()[0] or 0
     suspects = suspects.where(F.col("windows") >= min_share * shortest).select("doc_id")
     held = windows_with_slots(texts.join(suspects, "doc_id", "left_semi"), "doc_id")
-    held = held.withColumnsRenamed({"slots": "doc_slots", "at": "doc_at"})
+    held = saved(held.withColumnsRenamed({"slots": "doc_slots", "at": "doc_at"}), "suspect-windows")
+    pairs = candidate_pairs(held, items, sizes, min_share)
     version = ["doc_id", "item_id", "kind", "stretch"]
     both = saved(
-        held.join(items.join(sizes, ["item_id", "kind"]), ["kind", "window"])
+        pairs.join(items.join(sizes, ["item_id", "kind"]), ["item_id", "kind"])
+        .join(held, ["doc_id", "kind", "window"])
         .select(
             *version[:3],
             F.explode(_stretches(F.col("doc_at") - F.col("at"), F.col("width"))).alias("stretch"),
@@ -172,6 +211,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct((F.col("found") / F.col("all_windows")).alias("share"), (~F.col("changed")).alias("same"))).alias("best"))
         .select("doc_id", "item_id", "best.share", (~F.col("best.same")).alias("changed"))
+        .unionByName(short_items_held(texts, benchmark))
     )
 
 

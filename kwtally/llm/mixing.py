@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
@@ -17,11 +18,12 @@ TARGETS = {"clean": 0.98, "toxic": 0.01, "poor": 0.01}
 FIT_ROWS = 10_000
 TELLING_TERMS = 400
 LEAST_DOCUMENTS = 5
-STEPS = 30
-# The fit ends when every domain is this close to its target share.
-CLOSE = 0.0005
-# Shares below this don't speed up their domain's steps any more.
-LEAST_SHARE = 0.05
+# The fit ends when every domain is this close to its target, as a share of it,
+# or when a step lowers the error by less than LEAST_GAIN of it.
+CLOSE = 0.01
+LEAST_GAIN = 0.001
+# Rates are stored after this many steps, so that no pass repeats more than these.
+STEPS_AT_ONCE = 10
 
 
 def domain_number() -> Column:
@@ -93,38 +95,45 @@ def rates_for_targets(members: DataFrame, targets: dict[str, float] = TARGETS) -
 
     Minimises the squared distance between the expected tokens of each domain
     and its target share of all tokens, over rates of zero or more, by
-    projected gradient steps from a rate of 1. Each step needs only the
-    domains' sums, so a document's rate follows from its posteriors and the
-    list of steps so far, and nothing is stored between steps. Targets that
-    the documents can't reach are approached.
+    projected gradient steps from a rate of 1. Distances count by the domain's
+    share before mixing, so rare domains move as fast as common ones, and with
+    this scale a full step never overshoots. Each step needs only the domains'
+    sums, so a document's rate follows from its posteriors and the list of
+    steps. Targets that the documents can't reach are approached until the
+    error stops falling.
     """
     share = [targets.get(d, 0.0) / sum(targets.values()) for d in DOMAINS]
     total = members.agg(F.sum("n_tokens")).first()[0]
+    members = members.withColumn("rate", F.lit(1.0))
     if not total:
-        return members.withColumn("rate", F.lit(1.0))
+        return members
     weight = F.col("n_tokens") / F.lit(float(total))
     steps: list[list[float]] = []
-    scale = None
-    for _ in range(STEPS):
+    before, error = None, math.inf
+    while True:
         weighted = members.select("domains", (_rate(steps) * weight).alias("weight"))
         now = weighted.agg(*(F.sum(F.col("weight") * F.get("domains", F.lit(i))) for i in range(len(DOMAINS)))).first()
-        scale = scale or [max(x, LEAST_SHARE) for x in now]
-        if all(abs(x - s) < CLOSE for x, s in zip(now, share)):
-            break
-        steps.append([(x - s) / c for x, s, c in zip(now, share, scale)])
-    return members.withColumn("rate", _rate(steps))
+        before = before or now
+        off = [(x - s) / c if c else 0.0 for x, s, c in zip(now, share, before)]
+        last, error = error, sum(o * o * c for o, c in zip(off, before))
+        met = all(abs(x - s) <= CLOSE * s for x, s, c in zip(now, share, before) if c)
+        if met or error >= (1 - LEAST_GAIN) * last:
+            return members.withColumn("rate", _rate(steps))
+        steps.append(off)
+        if len(steps) == STEPS_AT_ONCE:
+            members, steps = saved(members.withColumn("rate", _rate(steps)), "document-rates"), []
 
 
 def _rate(steps: list[list[float]]) -> Column:
-    """A document's rate after ``steps``, each of which has one number for every domain."""
+    """A document's ``rate`` after ``steps``, each of which has one number for every domain."""
     if not steps:
-        return F.lit(1.0)
+        return F.col("rate")
 
     def after(rate: Column, step: Column) -> Column:
         moves = (F.get("domains", F.lit(i)) * F.get(step, F.lit(i)) for i in range(len(DOMAINS)))
         return F.greatest(F.lit(0.0), rate - reduce(Column.__add__, moves))
 
-    return F.aggregate(F.array(*(F.array(*map(F.lit, s)) for s in steps)), F.lit(1.0), after)
+    return F.aggregate(F.array(*(F.array(*map(F.lit, s)) for s in steps)), F.col("rate"), after)
 
 
 def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:

@@ -4,14 +4,15 @@ import os
 import random
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kwtally.llm import queries
-from kwtally.llm.decontamination import leaked_items, without_leaks
+from kwtally.llm.decontamination import candidate_pairs, leaked_items, windows_with_slots, without_leaks
 from kwtally.llm.line_dedup import drop_boilerplate
-from kwtally.llm.mixing import DOMAINS, mix_to_targets, with_rates
+from kwtally.llm.mixing import DOMAINS, mix_to_targets, rates_for_targets, with_rates
 from kwtally.llm.quality import good_documents, score_documents
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -115,6 +116,54 @@ def test_leaks_in_other_letter_case(spark):
     assert got[2][0] == 1.0
 
 
+def test_leaks_of_short_items(spark):
+    texts = ["So what is it? CAPITAL of France? Paris.", "the capital of Spain", "Parisian", None, "x " * 100_000 + "paris"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = [(1, "Capital of France?"), (2, "Paris"), (3, "?!"), (4, "of"), (5, "France, Paris.")]
+    got = leaked_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(0, 1), (0, 2), (0, 4), (0, 5), (1, 4), (4, 2)]
+
+
+def test_items_that_open_alike_meet_only_their_own_documents(spark):
+    draw = random.Random(9)
+    opening = "read the following text with care and then answer the question below in one sentence"
+    pairs = {}
+    for size in (20, 40):
+        items = [(i, f"{opening} {prose(draw, 12).lower()}") for i in range(size)]
+        docs = spark.createDataFrame(items, "doc_id long, text string")
+        benchmark = spark.createDataFrame([*items, (-1, "Was it so?")], "item_id long, text string")
+        assert {(r.doc_id, r.item_id) for r in leaked_items(docs, benchmark).collect()} == {(i, i) for i in range(size)}
+        held = windows_with_slots(docs, "doc_id")
+        known = windows_with_slots(benchmark, "item_id")
+        sizes = known.groupBy("item_id", "kind").agg(F.countDistinct("window").alias("all_windows"))
+        pairs[size] = candidate_pairs(held, known, sizes, 0.8).count()
+    assert pairs == {20: 40, 40: 80}
+
+
+def test_rare_domain_reaches_its_target(spark):
+    rows = [(i, "s", 10, [1.0, 0.0, 0.0] if i % 1000 else [0.0, 1.0, 0.0]) for i in range(4000)]
+    members = spark.createDataFrame(rows, "doc_id long, source string, n_tokens long, domains array<double>")
+    rates = {r.domains[1]: r.rate for r in rates_for_targets(members, {"clean": 0.99, "toxic": 0.01}).collect()}
+    assert rates[1.0] == pytest.approx(10, rel=0.01) and rates[0.0] == pytest.approx(0.99 / 0.999, rel=0.01)
+
+
+@pytest.mark.parametrize("targets", [{"clean": 0.6, "toxic": 0.3, "poor": 0.1}, {"clean": 0.02, "toxic": 0.97, "poor": 0.01}])
+def test_rates_equal_plain_least_squares(spark, targets):
+    draw = np.random.default_rng(3)
+    domains, tokens = draw.dirichlet([2, 1, 0.5], 300), draw.integers(1, 50, 300)
+    rows = [(i, "s", int(n), p.tolist()) for i, (n, p) in enumerate(zip(tokens, domains))]
+    members = spark.createDataFrame(rows, "doc_id long, source string, n_tokens long, domains array<double>")
+    found = np.array([r.rate for r in rates_for_targets(members, targets).orderBy("doc_id").collect()])
+    matrix, share = (domains * tokens[:, None] / tokens.sum()).T, np.array([targets[d] for d in DOMAINS])
+    scale = np.sqrt(matrix.sum(axis=1))
+    rates, weight = np.ones(300), tokens / tokens.sum()
+    for _ in range(100_000):
+        rates = np.maximum(0, rates - matrix.T @ ((matrix @ rates - share) / scale**2) / weight)
+    error = lambda r: np.linalg.norm((matrix @ r - share) / scale)
+    # The second targets are out of reach; only a few documents would come closest.
+    assert error(found) < error(rates) + 0.1 * (error(np.ones(300)) - error(rates)) and found.min() >= 0
+
+
 def test_rates_reach_targets(spark, corpus):
     docs, labels = corpus
     targets = {"clean": 0.7, "toxic": 0.2, "poor": 0.1}
