@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kwtally.functions.text import DEFAULT_TOP_K, file_name
+from kwtally.functions.text import DEFAULT_TOP_K
 from kwtally.operators.counts import keyword_counts
 from kwtally.operators.hits import keyword_filter
 from kwtally.operators.ranking import top_k_per_keyword
@@ -99,21 +99,13 @@ def rank_runs(report_lines: DataFrame, ranking_path: str, failures_path: str, k:
 
     Runs holding a malformed line are not ranked; their lines are written to
     ``failures_path`` (Parquet, with path, offset, value and reason). The
-    ranking reports go to ``ranking_path/run_name=<run folder name>/``.
+    ranking reports go to ``ranking_path/run=<path of the run's folder>/``, so
+    runs that share a folder name keep apart.
     """
     checkpoint_dir(report_lines.sparkSession)
     ranking, failures = ranked_runs(report_lines, k)
     ranking = ranking.checkpoint(eager=True)
     failures.write.mode("errorifexists").parquet(failures_path)
-    lines = (
-        ranking.withColumn("run_name", file_name("run"))
-        .repartition("run_name")
-        .sortWithinPartitions("run_name", "keyword", "rnk")
-    )
-    (
-        lines.select("run_name", ranking_line().alias("value"))
-        .write.mode("errorifexists")
-        .partitionBy("run_name")
-        .text(ranking_path)
-    )
+    lines = ranking.repartition("run").sortWithinPartitions("run", "keyword", "rnk")
+    lines.select("run", ranking_line().alias("value")).write.mode("errorifexists").partitionBy("run").text(ranking_path)
     return ranking

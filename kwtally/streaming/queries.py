@@ -18,10 +18,10 @@ from kwtally.sources.lines import read_table
 from kwtally.sources.storage import fresh_path
 from kwtally.sources.timeline import utc_day
 from kwtally.streaming import current_pages, jobs
-from kwtally.streaming.counts_table import add_batches, read_counts_table, read_entries, read_latest
+from kwtally.streaming.counts_table import read_counts_table, read_last_batch, read_latest, write_batch
 
 WINDOWS_SCHEMA = "window_start timestamp, keyword string, cnt long, last_batch long"
-RANKING_SCHEMA = "keyword string, rnk long, entity string, cnt long"
+RANKING_SCHEMA = "keyword string, rnk long, entity string, cnt long, last_batch long"
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
@@ -47,7 +47,7 @@ def streaming_keyword_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         stream = table_stream(spark, data_dir, "page_lines", jobs.LINES_SCHEMA)
         jobs.streaming_keyword_ranking(spark, stream, checkpoint, ranking)
-    return read_entries(spark, ranking, RANKING_SCHEMA).select("keyword", "rnk", "entity", "cnt")
+    return read_last_batch(spark, ranking, RANKING_SCHEMA).select("keyword", "rnk", "entity", "cnt")
 
 
 def windowed_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,17 +90,16 @@ def incremental_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     Lines are reduced to per-file counts in one pass; each file's counts
     join its listing day, and every day is added as its own batch.
     """
-    listing = read_table(spark, data_dir, "crawl_files").select("path", utc_day("listed_at").alias("batch"))
+    listing = read_table(spark, data_dir, "crawl_files").select("path", utc_day("listed_at").alias("last_batch"))
     per_file = file_keyword_stats(keyword_filter(lines(spark, data_dir)))
     days = (
         per_file.join(listing, "path")
-        .groupBy("batch", "entity", "keyword")
+        .groupBy("last_batch", "entity", "keyword")
         .agg(F.sum("hits").cast("long").alias("cnt"))
     )
     table = fresh_path(spark, "counts-table")
     days = days.checkpoint()
-    jobs.add_daily_batches(spark, table, days)
-    latest = days.agg(F.max("batch")).collect()[0][0]
-    add_batches(spark, table, days.where(F.col("batch") == F.lit(latest)), ["entity", "keyword"])
+    write_batch(days, table, "listing")
+    write_batch(days.where(F.col("last_batch") == days.agg(F.max("last_batch")).first()[0]), table, "listing")
     schema = "entity string, keyword string, cnt long, last_batch date"
     return read_counts_table(spark, table, schema).select("entity", "keyword", "cnt", "last_batch")

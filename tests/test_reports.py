@@ -125,7 +125,7 @@ def test_read_counts_report_folder(spark, workdir):
 def test_rank_runs_writes_one_sorted_report_per_sound_run(spark, workdir):
     from kwtally.plans.jobs import rank_runs
 
-    # Made-up saved reports: run-1 is sound, run-2 holds a malformed line.
+    # Made-up saved reports: r/run-1 and s/run-1 are sound, run-2 holds a malformed line.
     rows = [
         ("file:/r/run-1/part-r-00000", 0, "A:sports\t3"),
         ("file:/r/run-1/part-r-00000", 11, "B:sports\t5"),
@@ -133,6 +133,7 @@ def test_rank_runs_writes_one_sorted_report_per_sound_run(spark, workdir):
         ("file:/r/run-1/part-r-00001", 13, "C:sports\t5"),
         ("file:/r/run-2/part-r-00000", 0, "A:sports\t9"),
         ("file:/r/run-2/part-r-00000", 11, "broken line"),
+        ("file:/s/run-1/part-r-00000", 0, "D:sports\t1"),
     ]
     lines = spark.createDataFrame(rows, "path string, offset long, value string")
     out, failed = os.path.join(workdir, "rankings"), os.path.join(workdir, "failed")
@@ -142,14 +143,15 @@ def test_rank_runs_writes_one_sorted_report_per_sound_run(spark, workdir):
         ("file:/r/run-1", "sports", 1, "B", 5),
         ("file:/r/run-1", "sports", 2, "C", 5),
         ("file:/r/run-1", "sports", 3, "A", 3),
+        ("file:/s/run-1", "sports", 1, "D", 1),
     ]
-    assert [f for f in os.listdir(out) if not f.startswith((".", "_"))] == ["run_name=run-1"]
-    folder = os.path.join(out, "run_name=run-1")
-    written = []
-    for part in sorted(f for f in os.listdir(folder) if f.startswith("part-")):
-        with open(os.path.join(folder, part), encoding="utf-8") as fh:
-            written += fh.read().splitlines()
-    assert written == ["politics:2\tA", "sports:5\tB", "sports:5\tC", "sports:3\tA"]
+    written = {}
+    for row in spark.read.text(out).select("run", "value", "_metadata.file_name").orderBy("file_name").collect():
+        written.setdefault(row.run, []).append(row.value)
+    assert written == {
+        "file:/r/run-1": ["politics:2\tA", "sports:5\tB", "sports:5\tC", "sports:3\tA"],
+        "file:/s/run-1": ["sports:1\tD"],
+    }
     assert [tuple(r) for r in spark.read.parquet(failed).select("run", "value", "reason").collect()] == [
         ("file:/r/run-2", "broken line", "no_tab")
     ]
