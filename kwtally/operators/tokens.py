@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,3 +54,15 @@ def line_token_totals(corpus: DataFrame, separators: str | None = None) -> DataF
         sized = sized.groupBy(*LINE_KEY).agg(F.first("entity").alias("entity"),
                                              F.max("n").alias("n"))
     return sized.groupBy("entity").agg(F.sum("n").alias("tokens")).where(F.col("tokens") > 0)
+
+
+def file_token_use(corpus: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    """``path, tokens`` and a column of hits for each keyword, in one pass over the text.
+
+    Only the counts of each line travel, and copies of a line count once.
+    """
+    lowered = F.transform(token_pieces("line"), F.lower)
+    uses = lambda keyword: F.size(F.filter("words", lambda token: token == keyword)).alias(keyword)
+    lines = corpus.select(*LINE_KEY, token_count("line").alias("tokens"), lowered.alias("words"))
+    lines = lines.select(*LINE_KEY, "tokens", *map(uses, keywords)).dropDuplicates(list(LINE_KEY))
+    return lines.groupBy("path").agg(*(F.sum(c).cast("long").alias(c) for c in ("tokens", *keywords)))
