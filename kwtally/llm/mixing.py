@@ -73,7 +73,8 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_RO
     known = known.groupBy("doc_id").agg(F.min("label").alias("label"))
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    sample = saved(with_terms(labelled, "label"), "labelled-terms")
+    # The few rows drawn come from all over the table; together they fill a few files.
+    sample = saved(with_terms(labelled, "label").hint("rebalance"), "labelled-terms")
     named = sorted(int(r.label) for r in sample.select("label").distinct().collect())
     members = with_terms(docs, "doc_id", "source")
     vocabulary = telling_terms(sample) if len(named) > 1 else []

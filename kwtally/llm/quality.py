@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -20,7 +22,9 @@ CUT = 0.3
 LOWER, UPPER, DIGIT, SPACE, LINE, STOP, BAR, MARK, OTHER = range(9)
 KINDS = 9
 RUN = 3
-TERMS = KINDS**RUN + 1
+SHAPES = KINDS**RUN + 1
+# Words share this many terms by a hash.
+WORDS = 1024
 
 
 def _kinds() -> bytes:
@@ -41,6 +45,7 @@ def _kinds() -> bytes:
 
 
 KIND_OF_BYTE = _kinds()
+SIGNS = bytes(c for c in range(33, 128) if not chr(c).isalnum())
 
 
 def shape_terms(text: str | None) -> np.ndarray:
@@ -50,18 +55,31 @@ def shape_terms(text: str | None) -> np.ndarray:
     last term is the share of words that repeat the word before.
     """
     data = b"\n\n\n" + (text or "").encode("utf-8", "surrogatepass") + b"\n\n\n"
-    counts = np.zeros(TERMS - 1)
+    counts = np.zeros(SHAPES - 1)
     for at in range(0, len(data) - RUN + 1, 1 << 20):
         part = np.frombuffer(data[at : at + (1 << 20) + RUN - 1].translate(KIND_OF_BYTE), np.uint8)
         code = np.zeros(len(part) - RUN + 1, np.int32)
         for i in range(RUN):
             code = code * KINDS + part[i : len(part) - RUN + 1 + i]
-        counts += np.bincount(code, minlength=TERMS - 1)
+        counts += np.bincount(code, minlength=SHAPES - 1)
     words = data.split()
     repeated = sum(map(eq, words, words[1:])) / max(1, len(words))
     return np.sqrt([*(counts / counts.sum()), repeated]).astype(np.float32)
 
 
+def word_terms(text: str | None) -> np.ndarray:
+    """How often a text's words fall on each of ``WORDS`` terms, as roots of shares; letter case and signs are ignored."""
+    counts = Counter((text or "").encode("utf-8", "surrogatepass").lower().translate(None, SIGNS).split())
+    terms = np.fromiter(map(crc32, counts), np.int64, len(counts)) % WORDS
+    found = np.bincount(terms, np.fromiter(counts.values(), float, len(counts)), WORDS)
+    return np.sqrt(found / max(1, found.sum())).astype(np.float32)
+
+
+def text_terms(text: str | None) -> np.ndarray:
+    """What a text looks like, then which words it has."""
+    return np.concatenate([shape_terms(text), word_terms(text)])
+
+
 class Neighbours:
     """Labelled texts as latent-semantic vectors."""
 
@@ -96,7 +114,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) ->
     ``labels`` holds ``doc_id`` and ``quality`` (0 or 1). Held-out documents
     and null labels aren't used; of a repeated ``doc_id``, the lowest label and
     the first text in order are. The sample is drawn by a hash of the id, and
-    only its term vectors come to Spark's driver, 3 kB for each.
+    only its term vectors come to Spark's driver, 7 kB for each.
     """
     labelled = labels.where(~is_held_out() & F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     drawn = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
@@ -105,7 +123,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) ->
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms = pa.array([shape_terms(t.as_py()).tobytes() for t in batch.column(0)], pa.binary())
+            terms = pa.array([text_terms(t.as_py()).tobytes() for t in batch.column(0)], pa.binary())
             yield pa.record_batch([terms, batch.column(1).cast(pa.int32())], ["terms", "quality"])
 
     rows = texts.mapInArrow(described, "terms binary, quality int").toArrow()
@@ -126,7 +144,7 @@ def quality_score(text: str, model: Neighbours | None):
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         blocks = [
-            model.score(np.stack([shape_terms(t) for t in texts.iloc[i : i + 256]]))
+            model.score(np.stack([text_terms(t) for t in texts.iloc[i : i + 256]]))
             for i in range(0, len(texts), 256)
         ]
         return pd.Series(np.concatenate(blocks) if blocks else np.empty(0))

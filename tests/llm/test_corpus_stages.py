@@ -48,6 +48,17 @@ def test_quality_on_held_out_documents(spark, corpus):
     assert score_documents(docs.limit(0), labels).count() == 0
 
 
+def test_quality_tells_wording(spark):
+    """Advertising and reports made up for the test, alike but for their words."""
+    draw = random.Random(8)
+    words = {0: "offer cheap bonus click winner prize casino deals", 1: "river valley stone bridge winter village harvest church"}
+    common = "with that from over when they have been".split()
+    text = lambda kind: " ".join(draw.choice(words[kind].split() if draw.random() < 0.5 else common) for _ in range(80)).capitalize() + "."
+    docs = spark.createDataFrame([(i, text(i % 2)) for i in range(600)], "doc_id long, text string")
+    rows = score_documents(docs, docs.selectExpr("doc_id", "int(doc_id % 2) quality")).where("held_out").collect()
+    assert len(rows) > 80 and sum(r.predicted == r.doc_id % 2 for r in rows) >= 0.98 * len(rows)
+
+
 def test_boilerplate_lines(spark):
     rows = [(i, f"own {i}\n\n shared \nfoot {i % 2}", "s", 0) for i in range(20)]
     rows += [(100 + i, "copied page", "s", 0) for i in range(10)]
