@@ -24,7 +24,7 @@ KINDS = 9
 RUN = 3
 SHAPES = KINDS**RUN + 1
 # Words share this many terms by a hash.
-WORDS = 1024
+WORDS = 512
 
 
 def _kinds() -> bytes:
@@ -85,9 +85,11 @@ class Neighbours:
 
     def __init__(self, terms: np.ndarray, labels: np.ndarray, dimensions: int, neighbours: int):
         self.weights = np.log((1 + len(terms)) / (1 + (terms > 0).sum(axis=0))).astype(np.float32) + 1
-        values, axes = np.linalg.eigh((terms * self.weights).T.astype(np.float64) @ (terms * self.weights))
+        blocks = [terms[i : i + 500] for i in range(0, len(terms), 500)]
+        squares = sum(weighted.T @ weighted for weighted in (block * self.weights.astype(np.float64) for block in blocks))
+        values, axes = np.linalg.eigh(squares)
         self.axes = axes[:, np.argsort(-values)[:dimensions]].astype(np.float32)
-        self.vectors = self.place(terms)
+        self.vectors = np.concatenate([self.place(block) for block in blocks])
         self.labels = labels.astype(np.float32)
         self.neighbours = min(neighbours, len(labels))
 
@@ -114,7 +116,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) ->
     ``labels`` holds ``doc_id`` and ``quality`` (0 or 1). Held-out documents
     and null labels aren't used; of a repeated ``doc_id``, the lowest label and
     the first text in order are. The sample is drawn by a hash of the id, and
-    only its term vectors come to Spark's driver, 7 kB for each.
+    only its term vectors come to Spark's driver, 2.5 kB for each.
     """
     labelled = labels.where(~is_held_out() & F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     drawn = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
@@ -123,13 +125,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) ->
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms = pa.array([text_terms(t.as_py()).tobytes() for t in batch.column(0)], pa.binary())
+            terms = pa.array([text_terms(t.as_py()).astype(np.float16).tobytes() for t in batch.column(0)], pa.binary())
             yield pa.record_batch([terms, batch.column(1).cast(pa.int32())], ["terms", "quality"])
 
     rows = texts.mapInArrow(described, "terms binary, quality int").toArrow()
     if not rows.num_rows:
         return None
-    terms = np.stack([np.frombuffer(t.as_py(), np.float32) for t in rows.column("terms")])
+    terms = np.stack([np.frombuffer(t.as_py(), np.float16) for t in rows.column("terms")])
     return Neighbours(terms, rows.column("quality").to_numpy(), DIMENSIONS, NEIGHBOURS)
 
 
