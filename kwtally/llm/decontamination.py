@@ -175,7 +175,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
     )
     shortest = sizes.agg(F.min("all_windows")).first()[0] or 0
     suspects = suspects.where(F.col("windows") >= min_share * shortest).select("doc_id")
-    held = windows_with_slots(texts.join(suspects, "doc_id", "left_semi"), "doc_id")
+    held = windows_with_slots(texts.join(suspects, "doc_id", "left_semi"), "doc_id").join(known, "window", "left_semi")
     held = saved(held.withColumnsRenamed({"slots": "doc_slots", "at": "doc_at"}), "suspect-windows")
     pairs = candidate_pairs(held, items, sizes, min_share)
     version = ["doc_id", "item_id", "kind", "stretch"]
