@@ -12,7 +12,7 @@ import pytest
 import model
 from kwtally.operators.bursts import best_periods
 from kwtally.operators.placement import visible_text
-from kwtally.plans import page_queries
+from kwtally.plans import corpus_queries, keyword_list_queries, page_queries
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
@@ -84,6 +84,25 @@ def test_version_changes(spark, data_dir):
     assert rows(page_queries.page_version_changes(spark, data_dir)) == want
 
 
+def test_top_tokens(spark, data_dir):
+    counts = defaultdict(Counter)
+    for _, _, entity, line in model.lines(data_dir):
+        counts[entity].update(t.lower() for t in model.tokens(line))
+    first = lambda found: sorted(found.items(), key=lambda x: (-x[1], x[0].encode()))[:10]
+    want = {(e, i, token, n) for e, found in counts.items() for i, (token, n) in enumerate(first(found), 1)}
+    assert rows(corpus_queries.top_tokens_per_entity(spark, data_dir)) == want
+
+
+def test_keyword_list_ranking(spark, data_dir):
+    entries = model.table(data_dir, "keyword_lists")
+    lists = {(i, k.lower()) for i, k in zip(entries.list_id, entries.keyword) if isinstance(k, str) and model.tokens(k) == [k]}
+    top = defaultdict(list)
+    for keyword, rank, entity, n in model.top_k(model.counts(model.lines(data_dir), {k for _, k in lists})):
+        top[keyword].append((rank, entity, n))
+    want = {(i, k, *row) for i, k in lists for row in top[k]}
+    assert rows(keyword_list_queries.keyword_list_ranking(spark, data_dir)) == want
+
+
 def test_bursts_total_the_most(spark, data_dir):
     scores = [1.0, -0.5, 2.0, -3.0, 0.4, 0.9, -0.1, 1.5]
     choices = [()]
