@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
+from base64 import b32encode
+from collections.abc import Iterable, Iterator
+from hashlib import sha1
+from itertools import accumulate, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +19,13 @@ from kwtally.sources.storage import fresh_path
 
 BLANK_LINE = "\r\n\r\n"
 RECORDS_PER_FILE = 50_000
-ENTRIES_PER_RANGE = 500_000
+ROWS_PER_BATCH = 10_000
+ENTRIES_PER_RANGE = 200_000
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+# How every record begins; its last digit is left to what follows.
+MARK = "WARC/1."
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+CAPTURES = ("response", "revisit", "resource")
 
 
 def sha1_base32(payload: Column) -> Column:
@@ -26,11 +35,6 @@ def sha1_base32(payload: Column) -> Column:
     return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", BASE32)
 
 
-def separator(run: str) -> str:
-    """What stands between two records of a run; its random name keeps it out of payloads."""
-    return f"{BLANK_LINE}WARC/1.1\r\nWARC-Warcinfo-ID: <urn:uuid:{run}>\r\n"
-
-
 def write_archives(pages: DataFrame, path: str, run: str, captured_at: str, least_bytes: int = 0) -> None:
     """Write a WARC record for each row of ``page_id, url, html`` to gzipped files under ``path``.
 
@@ -60,12 +64,12 @@ def write_archives(pages: DataFrame, path: str, run: str, captured_at: str, leas
     # Line breaks would end a header, so white space in an address is escaped.
     address = F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"\s", "%20"), F.lit("\r\n"))
     record = F.concat(
-        F.lit(separator(run)[len(BLANK_LINE) :] + "WARC-Type: "),
+        F.lit(f"{MARK}1\r\nWARC-Type: "),
         F.when(revisit, "revisit").otherwise("response"),
         F.lit(f"\r\nWARC-Record-ID: <urn:uuid:{run}#"),
         F.col("page_id"),
         F.lit(">\r\n"),
-        F.when(revisit, F.concat(F.lit(f"WARC-Refers-To: <urn:uuid:{run}#"), F.col("original"), F.lit(">\r\n"))).otherwise(""),
+        F.when(revisit, F.concat(F.lit(f"WARC-Profile: {SAME_PAYLOAD}\r\nWARC-Refers-To: <urn:uuid:{run}#"), "original", F.lit(">\r\n"))).otherwise(""),
         F.coalesce(address, F.lit("")),
         F.lit(f"WARC-Date: {captured_at}\r\nWARC-Payload-Digest: sha1:"),
         F.col("digest"),
@@ -79,49 +83,74 @@ def write_archives(pages: DataFrame, path: str, run: str, captured_at: str, leas
     writer.text(path, compression="gzip")
 
 
-def read_archives(spark: SparkSession, path: str, run: str) -> DataFrame:
-    """One row for each record of the archives of a run.
+def whole_records(pieces: Iterable[tuple[str, bytes]]) -> Iterator[tuple[str, dict[str, str], bytes]]:
+    """``(archive, fields, block)`` of every record, fields by lower-case name.
 
-    ``page_id, url, captured_at, record_type, refers_to, payload_bytes,
-    payload_digest, archive``. Length and digest of a response are those of the
-    payload as read; a revisit states those of the payload it refers to.
+    ``pieces`` are ``(archive, bytes)``: what stands between the marks of each
+    archive, in order. A mark may also stand inside a record, so pieces are put
+    together until a record has the length that it states. What follows a
+    record before the next one is passed over, and so is a last record that
+    its archive breaks off.
+    """
+    begins, blank, mark = re.compile(rb"\d\r\n"), BLANK_LINE.encode(), MARK.encode()
+    last, held, size, whole = None, [], 0, None
+    for archive, piece in pieces:
+        if archive != last or not held:
+            last, held, size, whole = archive, [piece] if begins.match(piece) else [], len(piece), None
+        else:
+            held += mark, piece
+            size += len(mark) + len(piece)
+        if held and whole is None:
+            held = [b"".join(held)]
+            split = held[0].find(blank)
+            if split >= 0:
+                lines = held[0][:split].decode("utf-8", "replace").split("\r\n")[1:]
+                fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+                whole = split + len(blank) + int(fields.get("content-length") or 0)
+        if whole is not None and size >= whole:
+            yield archive, fields, b"".join(held)[split + len(blank) : whole]
+            held = []
+
+
+def read_archives(spark: SparkSession, path: str) -> DataFrame:
+    """One row for each record of the gzipped WARC files under ``path``, whoever wrote them.
+
+    ``record_id, url, captured_at, record_type, refers_to, payload_bytes,
+    payload_digest, archive``. The payload of an HTTP record is what follows the
+    HTTP header. Its length and digest are those of the bytes read; a revisit
+    states those of the payload it refers to, or null. Each file is read by one
+    task from first to last record, holding a record at a time.
     """
-    rows = spark.read.option("lineSep", separator(run)).text(path).select("value", F.col("_metadata.file_path").alias("archive"))
-    # The first record of a file still has its first lines, the last one its closing blank line.
-    begins = F.locate("WARC-Type: ", "value")
-    ends = F.locate(BLANK_LINE, "value")
-    rows = rows.select("archive", F.expr("value").alias("value"), begins.alias("begins"), ends.alias("ends")).select(
-        "archive",
-        F.expr("substring(value, begins, ends - begins)").alias("head"),
-        F.expr("substring(value, ends + 4)").alias("block"),
-    )
-    field = lambda name: F.regexp_extract("head", rf"(?:^|\r\n){name}: ([^\r]*)", 1)
-    number = lambda name: F.regexp_extract("head", rf"(?:^|\r\n){name}: [^\r#]*#(-?\d+)>", 1)
-    rows = rows.withColumns({"split": F.locate(BLANK_LINE, "block"), "size": field("Content-Length").cast("long")})
-    over = F.octet_length("block") - F.col("size")
-    payload = F.expr("substring(block, split + 4)")
-    rows = rows.select(
-        number("WARC-Record-ID").cast("long").alias("page_id"),
-        F.nullif(field("WARC-Target-URI"), F.lit("")).alias("url"),
-        field("WARC-Date").alias("captured_at"),
-        field("WARC-Type").alias("record_type"),
-        F.nullif(number("WARC-Refers-To"), F.lit("")).cast("long").alias("refers_to"),
-        F.regexp_extract("block", r"Content-Length: (\d+)", 1).cast("long").alias("stated_bytes"),
-        F.substring(field("WARC-Payload-Digest"), 6, 32).alias("stated_digest"),
-        F.when(over > 0, F.substring(payload, F.lit(1), F.length(payload) - over.cast("int"))).otherwise(payload).alias("payload"),
-        "archive",
-    )
-    whole = F.col("record_type") == "response"
-    return rows.select(
-        "page_id",
-        "url",
-        "captured_at",
-        "record_type",
-        "refers_to",
-        F.when(whole, F.octet_length("payload")).otherwise(F.col("stated_bytes")).cast("long").alias("payload_bytes"),
-        F.when(whole, sha1_base32(F.col("payload"))).otherwise(F.col("stated_digest")).alias("payload_digest"),
-        "archive",
-    )
+
+    names = ["record_id", "url", "captured_at", "record_type", "refers_to", "payload_bytes", "payload_digest", "archive"]
+    types = [pa.int64() if name == "payload_bytes" else pa.string() for name in names]
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(types)], names)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = ((a.as_py(), v.as_py()) for b in batches for a, v in zip(b.column(0), b.column(1)))
+        rows = []
+        for archive, fields, block in whole_records(pieces):
+            head, payload = b"", block
+            if fields.get("content-type", "").lower().startswith("application/http"):
+                head, _, payload = block.partition(BLANK_LINE.encode())
+            size, digest = len(payload), b32encode(sha1(payload).digest()).decode()
+            if fields.get("warc-type") == "revisit":
+                stated = re.search(rb"(?im)^content-length:\s*(\d+)", head)
+                size = int(stated[1]) if stated else None
+                digest = fields.get("warc-payload-digest", "").rpartition(":")[2] or None
+            named = [fields.get(f"warc-{name}") for name in ("record-id", "target-uri", "date", "type", "refers-to")]
+            rows.append((*named, size, digest, archive))
+            if len(rows) == ROWS_PER_BATCH:
+                yield batch_of(rows)
+                rows = []
+        yield batch_of(rows)
+
+    # Spark can't split gzipped files, which keeps their pieces together and in order.
+    files = spark.read.option("lineSep", MARK).option("pathGlobFilter", "*.gz").option("recursiveFileLookup", "true").text(path)
+    pieces = files.select(F.col("_metadata.file_path").alias("archive"), F.col("value").cast("binary").alias("piece"))
+    return pieces.mapInArrow(parse, ", ".join(f"{n} {'long' if n == 'payload_bytes' else 'string'}" for n in names))
 
 
 def url_key(url: str) -> Column:
@@ -133,68 +162,83 @@ def url_key(url: str) -> Column:
 
 
 class LoserTree:
-    """Merges sorted lists: each inner place remembers who lost there, so a step replays one path."""
-
-    def __init__(self, lists: list[list]):
-        self.lists, self.at = lists, [0] * len(lists)
-        self.losers = [None] * len(lists)
-        for number in range(len(lists)):
-            self.play(number)
+    """Merges sorted runs, holding the next entry of each.
 
-    def head(self, number: int) -> tuple:
-        """What a list plays with; one that is used up comes after all others."""
-        done = self.at[number] == len(self.lists[number])
-        return (1,) if done else (0, self.lists[number][self.at[number]], number)
+    Each inner place remembers who lost there, so a step replays one path.
+    """
 
-    def play(self, number: int) -> None:
-        place = (number + len(self.lists)) // 2
+    def __init__(self, runs: Iterable[Iterable]):
+        self.runs = [iter(run) for run in runs]
+        self.losers = [None] * len(self.runs)
+        self.heads = [()] * len(self.runs)
+        for number in range(len(self.runs)):
+            self.advance(number)
+
+    def advance(self, number: int) -> None:
+        """Take the next entry of a run and let it play; a run that is used up comes after all others."""
+        self.heads[number] = next(((0, entry, number) for entry in self.runs[number]), (1,))
+        place = (number + len(self.runs)) // 2
         while place:
             other = self.losers[place]
             if other is None:
                 self.losers[place] = number
                 return
-            if self.head(other) < self.head(number):
+            if self.heads[other] < self.heads[number]:
                 self.losers[place], number = number, other
             place //= 2
         self.winner = number
 
-    def __iter__(self) -> Iterator[tuple[int, int]]:
-        """``(list, position)`` of every entry, in order."""
-        for _ in range(sum(map(len, self.lists))):
-            number = self.winner
-            yield number, self.at[number]
-            self.at[number] += 1
-            self.play(number)
-
+    def __iter__(self) -> Iterator[tuple]:
+        """``(entry, run)`` of every entry, in order."""
+        while self.runs and self.heads[self.winner] != (1,):
+            _, entry, number = self.heads[self.winner]
+            yield entry, number
+            self.advance(number)
 
-ORDER = ["url_key", "captured_at", "page_id"]
 
-
-def capture_history(records: DataFrame) -> DataFrame:
-    """``records`` with ``url_key``, in the order of ``url_key, captured_at, page_id``.
+def capture_history(records: DataFrame, last_key: str = "record_id") -> DataFrame:
+    """``records`` with ``url_key``, in the order of ``url_key, captured_at`` and ``last_key``.
 
     Each archive gives a run of captures sorted by these keys. The keys are cut
     into ranges of about ``ENTRIES_PER_RANGE`` captures, also within one
-    address, and a task merges what all runs hold of its range.
+    address, and a task merges what all runs hold of its range. Null keys sort
+    as empty addresses and times.
     """
-    entries = saved(records.withColumn("url_key", url_key("url")), "captures")
+    order = ["url_key", "captured_at", last_key]
+    records = records.withColumns({"url_key": url_key("url"), "captured_at": F.coalesce("captured_at", F.lit(""))})
+    entries = saved(records, "captures")
     shuffled = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = max(shuffled, entries.count() // ENTRIES_PER_RANGE + 1)
-    held = entries.repartitionByRange(ranges, *ORDER).sortWithinPartitions("archive", *ORDER)
+    held = entries.repartitionByRange(ranges, *order).sortWithinPartitions("archive", *order)
+
+    def keys(part: pa.Table, first: int) -> Iterator[tuple]:
+        """The sorting keys of a run with their places, made a batch at a time."""
+        for batch in part.select(order).to_batches(max_chunksize=1000):
+            for key in zip(*(column.to_pylist() for column in batch.columns)):
+                yield *key, first
+                first += 1
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = list(runs(batches, ["archive"]))
-        if parts:
-            first = [0]
-            for part in parts:
-                first.append(first[-1] + len(part))
-            keys = [list(zip(*(part.column(c).to_pylist() for c in ORDER))) for part in parts]
-            order = pa.array([first[number] + at for number, at in LoserTree(keys)])
-            yield from pa.concat_tables(parts).take(order).to_batches(max_chunksize=10_000)
+        if not parts:
+            return
+        first = [0, *accumulate(map(len, parts))]
+        places = (entry[-1] for entry, _ in LoserTree(map(keys, parts, first)))
+        rows = pa.concat_tables(parts).combine_chunks()
+        while chosen := list(islice(places, ROWS_PER_BATCH)):
+            yield from rows.take(pa.array(chosen)).to_batches()
 
     return held.mapInArrow(merge, held.schema)
 
 
+def archive_captures(spark: SparkSession, path: str) -> DataFrame:
+    """The capture history of the gzipped WARC files under ``path``: an index of what they hold.
+
+    Responses, revisits and resources count as captures, other records don't.
+    """
+    return capture_history(read_archives(spark, path).where(F.col("record_type").isin(*CAPTURES)))
+
+
 def archive_pages(pages: DataFrame, captured_at: str = "1970-01-01T00:00:00Z", least_bytes: int = 0) -> DataFrame:
     """Write ``pages`` to WARC files, read them back and return their capture history.
 
@@ -210,6 +254,8 @@ def archive_pages(pages: DataFrame, captured_at: str = "1970-01-01T00:00:00Z", l
     spark, run = pages.sparkSession, str(uuid.uuid4())
     path = fresh_path(spark, "warc")
     write_archives(pages, path, run, captured_at, least_bytes)
-    return capture_history(read_archives(spark, path, run)).select(
+    number = lambda name: F.nullif(F.regexp_extract(name, r"#(-?\d+)>", 1), F.lit("")).cast("long")
+    records = read_archives(spark, path).withColumns({"page_id": number("record_id"), "refers_to": number("refers_to")})
+    return capture_history(records, "page_id").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "archive"
     )
