@@ -20,8 +20,12 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# What an unknown identifier may look like: a word of six signs or more with a digit in it.
-IDENTIFIER = re.compile(r"(?<!\S)(?=[^\s0-9]{0,63}[0-9])\S{6,64}(?!\S)")
+# What an unknown identifier may look like: groups of digits, or a word of up to
+# 64 signs with a digit, a capital after a small letter, or one of @_.()[] between letters.
+IDENTIFIER = re.compile(
+    r"(?<!\S)(?:\+?[0-9]+(?:[ -][0-9]+)+(?!\S)"
+    r"|(?=[^\s0-9]{0,63}[0-9]|\S{0,62}[a-z][A-Z]|\S{0,61}[^\W\d_][@_.()\[\]]+[^\W\d_])\S{3,64}(?!\S))"
+)
 CONTEXT_WORDS = 2
 MIN_SEEDS = 3
 MIN_CONFIDENCE = 0.8
@@ -103,8 +107,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     The counts and ``base_sha256``, the SHA-256 of the list ``kind:start:end``
     by kind and start, are those of the known forms. ``spans`` adds, as kind
-    ``context``, words with digits that follow the same words as known forms do
-    across the corpus. Places count characters, ends are exclusive.
+    ``context``, what may be an identifier (``IDENTIFIER``) and follows the same
+    words as known forms do across the corpus: codes, user names such as
+    ``ann_lee`` or ``annLee``, disguised addresses and grouped digits. Places count characters, ends are exclusive.
 
     Null texts count as empty. Every row is read for itself, also when
     ``doc_id`` is null or repeated; an empty table gives no rows. Other columns

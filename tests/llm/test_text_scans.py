@@ -71,6 +71,21 @@ def test_context_finds_unknown_identifiers(spark):
     assert find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_context_finds_names_and_groups(spark):
+    context = "Please write to member mail:"
+    hidden = ["ann_lee", "annLee", "ann(at)example.org", "ann[at]example", "x7q", "12 345 678", "555-0100"]
+    plain = ["today", "Monday,", "him.", "(soon)", "USA"]
+    seeds = [(i, f"{context} user{i}@example.org today.") for i in range(40)]
+    rest = [(100 + i, f"{context} {word} or call.") for i, word in enumerate(hidden + plain)]
+    # Elsewhere the same words say nothing.
+    rest += [(200 + i, f"We met the other {word} there.") for i, word in enumerate(hidden)]
+    docs = spark.createDataFrame(seeds + rest, "doc_id long, text string")
+    spans = {r.doc_id: r.spans for r in find_personal_data(docs).where("doc_id >= 100").collect()}
+    start = len(context) + 1
+    want = {100 + i: f"context:{start}:{start + len(word)}" for i, word in enumerate(hidden)}
+    assert spans == dict.fromkeys(spans, "") | want
+
+
 def test_secret_rows(spark):
     docs = spark.createDataFrame([(1, 'é token = "abcdefghijkl"'), (1, None), (None, "AKIA" + "A" * 14)], "doc_id long, text string")
     rows = sorted(find_secrets(docs).collect(), key=lambda r: r.spans)
