@@ -17,7 +17,7 @@ from kwtally.plans.corpus_queries import lines
 from kwtally.sources.lines import read_table
 from kwtally.sources.storage import fresh_path
 from kwtally.sources.timeline import utc_day
-from kwtally.streaming import current_pages, jobs
+from kwtally.streaming import current_pages, jobs, leaders
 from kwtally.streaming.counts_table import read_counts_table, read_last_batch, read_latest, write_batch
 
 WINDOWS_SCHEMA = "window_start timestamp, keyword string, cnt long, last_batch long"
@@ -84,6 +84,16 @@ def current_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_pages.current_page_counts(spark, table)
 
 
+def leader_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``keyword, changed_at, entity, previous, cnt``: when listed files gave a keyword a new leading entity."""
+    hits = _hits_by_file(spark, data_dir)
+    checkpoint, table = fresh_path(spark, "leaders-stream"), fresh_path(spark, "leaders-table")
+    for _ in range(2):
+        stream = table_stream(spark, data_dir, "crawl_files", jobs.LISTING_SCHEMA)
+        leaders.follow_leaders(spark, stream, hits, checkpoint, table)
+    return leaders.leader_changes(spark, table)
+
+
 def incremental_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """``entity, keyword, cnt, last_batch`` after adding every listing day, one re-run included.
 
