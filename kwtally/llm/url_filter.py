@@ -23,10 +23,7 @@ MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.9
 # Fewer labelled addresses than this are chance.
 MIN_ADDRESSES = 20
-# Rules are learned from this many tokens of each address, and combine at most
-# MOST_COMBINED of them. Each address so backs at most 298 combinations, which
-# bounds the mined rules by 298 / MIN_SUPPORT, about 60,000.
-LEARNED_TOKENS = 12
+# Words that a rule combines at most.
 MOST_COMBINED = 3
 
 
@@ -56,6 +53,19 @@ def url_tokens(url: str) -> Column:
     return F.array_sort(F.array_distinct(F.coalesce(words, F.array().cast("array<string>"))))
 
 
+def tokens_together(known: DataFrame, min_rows: int) -> DataFrame:
+    """``token, same``: the first of each group of tokens that occur in exactly the same rows, and the group.
+
+    ``same`` holds ``freq, token``. Groups in fewer than ``min_rows`` rows are left out.
+    """
+    marks = [F.xxhash64(F.lit(i), "tokens").cast("decimal(38,0)").alias(f"mark{i}") for i in range(2)]
+    places = known.select(F.explode("tokens").alias("token"), *marks).groupBy("token")
+    found = places.agg(F.count("*").alias("freq"), F.sum("mark0").alias("mark0"), F.sum("mark1").alias("mark1"))
+    return found.where(F.col("freq") >= min_rows).groupBy("freq", "mark0", "mark1").agg(
+        F.min("token").alias("token"), F.collect_list(F.struct("freq", "token")).alias("same")
+    ).select("token", "same")
+
+
 def mine_rules(
     labelled: DataFrame,
     min_support: float = MIN_SUPPORT,
@@ -70,16 +80,25 @@ def mine_rules(
     have it. A rule goes when leaving out one of its tokens loses no
     confidence. ``indexed_by`` is the rule's rarest token. Rows without tokens
     teach nothing, and an empty table gives no rules.
+
+    All tokens of an address count. Those that only ever occur together are
+    mined as one, since no combination of them says more than a single one, and
+    each then gets the rules of all. Long addresses that share a template so
+    don't multiply the combinations.
     """
-    known = labelled.where("verdict is not null and size(tokens) > 0")
-    baskets = known.select(F.array_append(F.slice("tokens", 1, LEARNED_TOKENS), F.concat(F.lit("="), "verdict")).alias("items"))
-    baskets = saved(baskets, "labelled-addresses")
-    rows = baskets.count()
+    known = saved(labelled.where("verdict is not null and size(tokens) > 0").select("tokens", "verdict"), "labelled-addresses")
+    rows = known.count()
     if rows < max(1, min_addresses):
         return labelled.sparkSession.createDataFrame(
             [], "tokens array<string>, verdict string, confidence double, support double, indexed_by string"
         )
-    model = FPGrowth(minSupport=max(min_support, min_addresses / rows), minConfidence=min_confidence).fit(baskets)
+    min_support = max(min_support, min_addresses / rows)
+    together = saved(tokens_together(known, int(min_support * rows)), "tokens-together")
+    # Few tokens are this frequent: at most those of an average address divided by min_support.
+    frequent = together.agg(F.collect_list("token").alias("frequent"))
+    items = F.array_append(F.array_intersect("tokens", "frequent"), F.concat(F.lit("="), "verdict"))
+    baskets = saved(known.crossJoin(F.broadcast(frequent)).select(items.alias("items")), "address-items")
+    model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     rules = saved(
         model.associationRules.where(F.startswith(F.get("consequent", F.lit(0)), F.lit("=")))
         .where(F.size("antecedent") <= MOST_COMBINED)
@@ -99,15 +118,27 @@ def mine_rules(
         .where("shorter_confidence >= confidence")
         .select(F.col("rule").alias("tokens"), "verdict")
     )
-    often = model.freqItemsets.where("size(items) = 1").select(F.get("items", F.lit(0)).alias("token"), "freq")
-    rarest = (
+    every_choice = F.aggregate(
+        "groups",
+        F.array(F.array().cast("array<struct<freq:bigint,token:string>>")),
+        lambda chosen, group: F.flatten(F.transform(chosen, lambda x: F.transform(group, lambda t: F.array_append(x, t)))),
+    )
+    indexed = (
         rules.join(needless, ["tokens", "verdict"], "left_anti")
         .withColumn("token", F.explode("tokens"))
-        .join(often, "token")
+        .join(together, "token")
         .groupBy("tokens", "verdict", "confidence", "support")
-        .agg(F.min_by("token", F.struct("freq", "token")).alias("indexed_by"))
+        .agg(F.collect_list("same").alias("groups"))
+        .select("verdict", "confidence", "support", F.explode(every_choice).alias("chosen"))
+        .select(
+            F.array_sort("chosen.token").alias("tokens"),
+            "verdict",
+            "confidence",
+            "support",
+            F.array_min("chosen")["token"].alias("indexed_by"),
+        )
     )
-    return saved(rarest, "rule-index")
+    return saved(indexed, "rule-index")
 
 
 def apply_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:

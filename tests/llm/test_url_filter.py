@@ -53,6 +53,25 @@ def test_mined_rules_equal_counting(spark):
     assert found == {(("c",), "block"): 1.0, (("d",), "allow"): 1.0, (("b",), "block"): 0.933333, (("a",), "block"): 0.9}
 
 
+def test_every_word_of_a_long_address_teaches(spark):
+    """The telling word is the last of over forty, and most of the others always occur together."""
+    template = "/".join(f"part{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(40))
+    words = ["zcasino", "zgarden", "zmusic"] * 30
+    known = [(f"https://example.org/{template}/{w}/{i}", BLOCK if w == "zcasino" else "allow") for i, w in enumerate(words)]
+    pages = spark.createDataFrame([(i, f"https://other.org/{w}") for i, w in enumerate(words)], "page_id long, url string")
+    found = filter_urls(pages, spark.createDataFrame(known, "url string, verdict string")).collect()
+    assert {r.page_id: (r.verdict, r.mined_rule) for r in found} == {
+        i: (BLOCK if w == "zcasino" else "allow", [w]) for i, w in enumerate(words)
+    }
+
+
+def test_tokens_that_occur_together_share_rules(spark):
+    rows = [("a b c", "block")] * 10 + [("a b", "allow")] * 10 + [("c", "allow")] * 10
+    data = spark.createDataFrame([(t.split(), v) for t, v in rows], "tokens array<string>, verdict string")
+    found = {(tuple(r.tokens), r.verdict, r.indexed_by) for r in mine_rules(data, 0.2, 0.9, min_addresses=4).collect()}
+    assert found == {(("a", "c"), "block", "a"), (("b", "c"), "block", "b")}
+
+
 def test_no_pages(spark):
     none = spark.createDataFrame([], "page_id long, url string, verdict string")
     assert filter_urls(none, none).count() == 0
