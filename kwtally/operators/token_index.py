@@ -9,19 +9,33 @@ from pyspark.sql import functions as F
 
 from kwtally.functions.text import tokens
 from kwtally.operators.hits import keyword_list
-from kwtally.sources.lines import LINE_KEY, distinct_lines
 
+# Bytes of text for one task, and of a file that are counted together.
+TASK_BYTES = 8 << 20
+BLOCK_BYTES = 1 << 20
 
-def token_index(corpus: DataFrame) -> DataFrame:
+
+def task_count(corpus: DataFrame) -> int:
+    """Tasks among which a corpus is divided, so that none gets more to hold when the corpus grows."""
+    size = F.coalesce(F.octet_length("line"), F.lit(0)) + F.octet_length("path")
+    return (corpus.agg(F.sum(size.cast("long"))).first()[0] or 0) // TASK_BYTES + 1
+
+
+def token_index(corpus: DataFrame, tasks: int | None = None) -> DataFrame:
     """``token, path, entity, cnt, lines``: occurrences of each lower-cased token in each file.
 
     ``lines`` counts the file's lines that hold the token. Counts are made per
-    line first, where the lines already are, then per file.
+    line, then per block of a file, where the lines already are, and last per
+    file, so a very large file spreads over many tasks.
     """
-    found = distinct_lines(corpus).select(*LINE_KEY, "entity", F.explode(tokens("line")).alias("token"))
-    per_line = found.groupBy(*LINE_KEY, "entity", F.lower("token").alias("token")).agg(F.count("*").alias("cnt"))
-    return per_line.groupBy("token", "path", "entity").agg(
-        F.sum("cnt").alias("cnt"), F.count("*").alias("lines")
+    tasks = tasks or task_count(corpus)
+    block = ["path", "block"]
+    placed = corpus.withColumn("block", F.floor(F.col("offset") / BLOCK_BYTES)).repartition(tasks, *block)
+    found = placed.dropDuplicates([*block, "offset"]).select(*block, "offset", "entity", F.explode(tokens("line")).alias("token"))
+    per_line = found.groupBy(*block, "offset", "entity", F.lower("token").alias("token")).agg(F.count("*").alias("cnt"))
+    per_block = per_line.groupBy(*block, "entity", "token").agg(F.sum("cnt").alias("cnt"), F.count("*").alias("lines"))
+    return per_block.repartition(tasks, "token", "path").groupBy("token", "path", "entity").agg(
+        F.sum("cnt").alias("cnt"), F.sum("lines").alias("lines")
     )
 
 
@@ -31,8 +45,9 @@ def write_token_index(corpus: DataFrame, path: str) -> None:
     Each file then holds a narrow range of tokens, so looking some up skips
     all others by their statistics. A frequent token spreads over several files.
     """
-    index = token_index(corpus).select("token", "path", "entity", "cnt", "lines")
-    index.repartitionByRange("token", "path").sortWithinPartitions("token", "path").write.parquet(path)
+    tasks = task_count(corpus)
+    index = token_index(corpus, tasks).select("token", "path", "entity", "cnt", "lines")
+    index.repartitionByRange(tasks, "token", "path").sortWithinPartitions("token", "path").write.parquet(path)
 
 
 def indexed_keyword_counts(index: DataFrame, keywords: Iterable[str] | None = None) -> DataFrame:

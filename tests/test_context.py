@@ -6,6 +6,7 @@ import re
 
 import model as M
 import pytest
+from kwtally.operators import token_index as T
 from kwtally.operators.token_index import indexed_keyword_counts
 from kwtally.plans import corpus_queries as Q
 from kwtally.plans import report_queries as R
@@ -58,6 +59,20 @@ def test_token_index(spark, sf_small):
     assert {(r.entity, r.keyword): r.cnt for r in indexed_keyword_counts(index).collect()} == M.counts(M.lines(sf_small))
 
 
+def test_token_index_divides_a_larger_corpus_among_more_tasks(spark, workdir, monkeypatch):
+    """Made-up lines, some of them twice, in two blocks of each file."""
+    monkeypatch.setattr(T, "TASK_BYTES", 400)
+    rows = [(f"x/F{i % 3}", (i // 3) * T.BLOCK_BYTES // 50, f"F{i % 3}", f"Word{i} word{i} all") for i in range(300)]
+    corpus = spark.createDataFrame([*rows, *rows[:50], ("x/F0", 1, "F0", None)], "path string, offset long, entity string, line string")
+    assert T.task_count(corpus) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert T.task_count(corpus.where("false")) == 1
+    assert T.token_index(corpus).rdd.getNumPartitions() == T.task_count(corpus)
+    T.write_token_index(corpus, f"{workdir}/index")
+    index = spark.read.parquet(f"{workdir}/index")
+    want = {(f"word{i}", f"x/F{i % 3}", f"F{i % 3}", 2, 1) for i in range(300)} | {("all", f"x/F{i}", f"F{i}", 100, 100) for i in range(3)}
+    assert sorted(map(tuple, index.collect())) == sorted(want)
+
+
 def test_history(spark, sf_small):
     listing = M.table(sf_small, "crawl_files")
     modified = {p: t.date() for p, t in zip(listing.path, listing.modified_at)}
