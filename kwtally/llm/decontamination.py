@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kwtally.llm.tables import saved
+from kwtally.llm.tables import joined_in_place, saved, without_documents
 
 WINDOW_WORDS = 5
 MIN_SHARE = 0.8
@@ -175,7 +175,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
     )
     shortest = sizes.agg(F.min("all_windows")).first()[0] or 0
     suspects = suspects.where(F.col("windows") >= min_share * shortest).select("doc_id")
-    held = windows_with_slots(texts.join(suspects, "doc_id", "left_semi"), "doc_id").join(known, "window", "left_semi")
+    held = windows_with_slots(texts.join(joined_in_place(suspects), "doc_id", "left_semi"), "doc_id").join(known, "window", "left_semi")
     held = saved(held.withColumnsRenamed({"slots": "doc_slots", "at": "doc_at"}), "suspect-windows")
     pairs = candidate_pairs(held, items, sizes, min_share)
     version = ["doc_id", "item_id", "kind", "stretch"]
@@ -217,4 +217,4 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    return docs.join(leaked_items(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without_documents(docs, leaked_items(docs, benchmark))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kwtally.llm.buckets import compare_in_buckets
 from kwtally.llm.graph import connected_components
-from kwtally.llm.tables import saved
+from kwtally.llm.tables import saved, without_documents
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -143,8 +143,7 @@ def near_duplicates(
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The documents without near-duplicates: of each linked group, the smallest ``doc_id`` stays."""
-    found = near_duplicates(docs)
-    return docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without_documents(docs, near_duplicates(docs).where("doc_id <> component_id"))
 
 
 def _signed(mask: int) -> int:

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from kwtally.llm import queries
+from kwtally.llm import queries, tables
 from kwtally.llm.decontamination import candidate_pairs, leaked_items, windows_with_slots, without_leaks
 from kwtally.llm.line_dedup import drop_boilerplate
 from kwtally.llm.mixing import DOMAINS, mix_to_targets, rates_for_targets, with_rates
 from kwtally.llm.quality import good_documents, score_documents
+from kwtally.llm.simhash import one_of_each_group
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -105,6 +106,25 @@ def test_leaks_with_other_values(spark):
     assert leaked_items(docs, benchmark.limit(0)).count() == leaked_items(docs.limit(0), benchmark).count() == 0
 
 
+@pytest.mark.parametrize("most, join", [(tables.BROADCAST_IDS, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_texts_stay_in_place_when_documents_are_left_out(spark, monkeypatch, most, join):
+    monkeypatch.setattr(tables, "BROADCAST_IDS", most)
+    item = "How many of the 12 red apples does Ann keep for her brother Bob when she gives 5 away?"
+    draw = random.Random(7)
+    texts = [prose(draw), prose(draw), f"{prose(draw)} {item}"]
+    docs = spark.createDataFrame([*enumerate(texts), (3, texts[0]), (None, texts[1])], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for kept, ids in ((one_of_each_group(docs), {0, 1, 2, None}), (without_leaks(docs, benchmark), {0, 1, 3, None})):
+            assert {r.doc_id for r in kept.collect()} == ids
+            plan = kept._jdf.queryExecution().executedPlan().toString()
+            assert {x for x in ("BroadcastHashJoin", "SortMergeJoin") if x in plan} == {join}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def drill(*values):
     return "{} had {} red pens and {} blue pens, {} took {} of them home and left {} on the desk by the door".format(*values)
 
