@@ -26,62 +26,99 @@ GAP = f"[^{IN_WORD}{NUMBER}{UNIT}{NAME}]+"
 STARTS_WORD = f"(?<![{IN_WORD}].)"
 NUMBER_WORD = f"[0-9]{STARTS_WORD}[{IN_WORD}]*"
 NAME_WORD = rf"\p{{Lu}}{STARTS_WORD}[\p{{L}}\p{{M}}]*\p{{Ll}}[{IN_WORD}]*"
-UNIT_WORD = f"({NUMBER}{GAP})(?:{'|'.join(UNITS)})(?![{IN_WORD}])"
+UNIT_WORD = f"({NUMBER}{GAP}{NAME}?)(?:{'|'.join(UNITS)})(?![{IN_WORD}])"
 
 
-def with_templates(texts: DataFrame, key: str) -> DataFrame:
-    """``key, words, named, plain``: the words of ``text``, as written and with placeholders.
+def _whole(text: str) -> Column:
+    """``text`` with numbers such as ``1,000.5`` as one word."""
+    return F.regexp_replace(text, r"[.,](?<=[0-9].)(?=[0-9])", "")
 
-    Words are runs of letters and digits; ``1,000.5`` is one word. In both
-    templates they are in lower case, and numbers and units after a number
-    become placeholders. In ``named``, names do too. A name is any word with a
-    capital at its start and a small letter after it, so the first word of a
-    sentence counts as one wherever the sentence stands. ``plain`` keeps names
-    as words, so it is the same for a text in capitals or small letters.
-    """
-    whole = F.regexp_replace("text", r"[.,](?<=[0-9].)(?=[0-9])", "")
 
-    def words(text: str | Column) -> Column:
-        return F.array_remove(F.split(text, GAP), "")
+def _words(text: str | Column) -> Column:
+    return F.array_remove(F.split(text, GAP), "")
 
-    def template(text: str | Column) -> Column:
-        # The capital form of a sharp s is SS.
-        return words(F.regexp_replace(F.replace(F.lower(text), F.lit("ß"), F.lit("ss")), UNIT_WORD, f"$1{UNIT}"))
 
-    return (
-        texts.select(key, whole.alias("whole"))
-        .select(key, "whole", F.regexp_replace("whole", NUMBER_WORD, NUMBER).alias("counted"))
-        .select(
-            key,
-            words("whole").alias("words"),
-            template(F.regexp_replace("counted", NAME_WORD, NAME)).alias("named"),
-            template("counted").alias("plain"),
-        )
+def _template(whole: Column) -> Column:
+    """The words of ``_whole`` text in lower case, numbers and units as placeholders, names with ``NAME`` before them."""
+    marked = F.regexp_replace(F.regexp_replace(whole, NUMBER_WORD, NUMBER), NAME_WORD, f"{NAME}$0")
+    # The capital form of a sharp s is SS.
+    return _words(F.regexp_replace(F.replace(F.lower(marked), F.lit("ß"), F.lit("ss")), UNIT_WORD, f"$1{UNIT}"))
+
+
+def with_template(texts: DataFrame, key: str) -> DataFrame:
+    """``key, words, template``: the words of ``text``, as written and with placeholders.
+
+    Words are runs of letters and digits; ``1,000.5`` is one word. In the
+    template they are in lower case, and numbers and units after a number
+    become placeholders. Names are marked, so that they can be read in two
+    ways: ``named`` puts a placeholder for each, and ``plain`` keeps them as
+    words, so it is the same for a text in capitals or small letters. A name is
+    any word with a capital at its start and a small letter after it, so the
+    first word of a sentence counts as one wherever the sentence stands.
+    """
+    return texts.select(key, _whole("text").alias("whole")).select(
+        key, _words("whole").alias("words"), _template(F.col("whole")).alias("template")
     )
 
 
+def named(word: Column) -> Column:
+    """A word of a template, or a placeholder for a name."""
+    return F.when(word.startswith(NAME), NAME).otherwise(word)
+
+
+def plain(word: Column) -> Column:
+    """A word of a template, names as words too."""
+    return F.when(word.startswith(NAME), F.substring(word, 2, 1 << 30)).otherwise(word)
+
+
+KINDS = {"named": named, "plain": plain}
+
+
+def windows_of(texts: DataFrame, *arrays: str) -> DataFrame:
+    """A row for every ``WINDOW_WORDS`` words in a row, with its place ``at``.
+
+    Each of ``arrays``, which are equally long, becomes a struct of the words
+    ``w0``, ``w1`` and so on. A row holds no more of the text than these.
+    """
+    shifted = [F.slice(a, i + 1, F.size(a)).alias(f"{a}{i}") for a in arrays for i in range(WINDOW_WORDS)]
+    others = [c for c in texts.columns if c not in arrays]
+    last = f"x.{arrays[0]}{WINDOW_WORDS - 1}"
+    rows = texts.select(*others, F.posexplode(F.arrays_zip(*shifted)).alias("at", "x")).where(F.col(last).isNotNull())
+    return rows.select(*others, "at", "x.*")
+
+
 def window_hashes(template: str, words: int = WINDOW_WORDS) -> Column:
     """A hash of every ``words`` words in a row; none for shorter texts."""
     starts = F.when(F.size(template) >= words, F.sequence(F.lit(1), F.size(template) - (words - 1)))
     return F.transform(starts, lambda i: F.xxhash64(F.slice(template, i, words)))
 
 
+def window_hash(kind: str) -> Column:
+    """A hash of the template's words in a row of ``windows_of``."""
+    return F.xxhash64(*(KINDS[kind](F.col(f"template{i}")) for i in range(WINDOW_WORDS)))
+
+
 def windows_with_slots(texts: DataFrame, key: str) -> DataFrame:
-    """``key, kind, at, window, slots``: every window of both templates, its place and what its placeholders stand for."""
-    kinds = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("template")) for kind in ("named", "plain")))
-    placed = (
-        with_templates(texts, key)
-        .select(key, "words", F.inline(kinds))
-        .select("*", F.posexplode(window_hashes("template")).alias("at", "window"))
-    )
-    pairs = F.arrays_zip(
-        F.slice("template", F.col("at") + 1, WINDOW_WORDS).alias("t"),
-        F.slice("words", F.col("at") + 1, WINDOW_WORDS).alias("w"),
-    )
-    slots = F.transform(
-        F.filter(pairs, lambda x: x["t"].isin(NUMBER, UNIT, NAME)), lambda x: F.lower(x["w"])
-    )
-    return placed.select(key, "kind", "at", "window", slots.alias("slots"))
+    """``key, kind, at, window, slots``: every window of both kinds, its place and what its placeholders stand for."""
+    kinds = F.array(*(F.struct(F.lit(kind).alias("kind"), window_hash(kind).alias("window")) for kind in KINDS))
+    windows = windows_of(with_template(texts, key), "template", "words").select("*", F.inline(kinds))
+
+    def slot(i: int) -> Column:
+        word = F.col(f"template{i}")
+        word = F.when(F.col("kind") == "named", named(word)).otherwise(plain(word))
+        return F.when(word.isin(NUMBER, UNIT, NAME), F.lower(f"words{i}"))
+
+    slots = F.array_compact(F.array(*map(slot, range(WINDOW_WORDS))))
+    return windows.select(key, "kind", "at", "window", slots.alias("slots"))
+
+
+def suspect_documents(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """``doc_id, windows``: how many different windows of a document are ``known`` in either kind."""
+    templates = texts.select("doc_id", _template(_whole("text")).alias("template"))
+    found = windows_of(templates, "template").select("doc_id", *(window_hash(kind).alias(kind) for kind in KINDS))
+    for kind in KINDS:
+        found = found.join(known.select(F.col("window").alias(kind), F.lit(True).alias(f"{kind}_known")), kind, "left")
+    return found.where("named_known or plain_known").groupBy("doc_id").agg(F.countDistinct(*KINDS).alias("windows"))
 
 
 def short_items_held(texts: DataFrame, items: DataFrame) -> DataFrame:
@@ -91,7 +128,7 @@ def short_items_held(texts: DataFrame, items: DataFrame) -> DataFrame:
     the same words in a row in any letter case. With placeholders, so few words
     would fit far too much.
     """
-    lower = lambda df, key: with_templates(df, key).select(key, F.transform("words", F.lower).alias("words"))
+    lower = lambda df, key: with_template(df, key).select(key, F.transform("words", F.lower).alias("words"))
     short = saved(lower(items, "item_id").where(F.size("words").between(1, WINDOW_WORDS - 1)).distinct(), "short-items")
     lengths = sorted(r[0] for r in short.select(F.size("words")).distinct().collect())
     if not lengths:
@@ -159,16 +196,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
     if known.count() <= BROADCAST_HASHES:
         known = F.broadcast(known)
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    # Short texts give a null window, which matches nothing.
-    suspects = saved(
-        with_templates(texts, "doc_id")
-        .select("doc_id", F.explode_outer(F.array("named", "plain")).alias("template"))
-        .select("doc_id", F.explode_outer(window_hashes("template")).alias("window"))
-        .join(known, "window", "left_semi")
-        .groupBy("doc_id")
-        .agg(F.countDistinct("window").alias("windows")),
-        "suspect-documents",
-    )
+    suspects = saved(suspect_documents(texts, known), "suspect-documents")
     # A document needs at least min_share of the shortest item's windows.
     sizes = items.groupBy("item_id", "kind").agg(
         F.countDistinct("window").alias("all_windows"), F.ceil((F.max("at") + 1) / 2).alias("width")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from kwtally.llm import queries, tables
+from kwtally.llm import decontamination, queries, tables
 from kwtally.llm.decontamination import candidate_pairs, leaked_items, windows_with_slots, without_leaks
 from kwtally.llm.line_dedup import drop_boilerplate
 from kwtally.llm.mixing import DOMAINS, mix_to_targets, rates_for_targets, with_rates
@@ -147,6 +147,31 @@ def test_leaks_in_other_letter_case(spark):
     assert got[2][0] == 1.0
 
 
+def test_names_and_units_in_both_readings(spark):
+    texts = spark.createDataFrame([(1, "Ann gave 5 Kg to Ohio"), (2, "eve gave 7 lbs to ohio"), (3, "")], "doc_id long, text string")
+    rows = {(r.doc_id, r.kind, r.at): (r.window, r.slots) for r in windows_with_slots(texts, "doc_id").collect()}
+    assert {k: v[1] for k, v in rows.items()} == {
+        (1, "named", 0): ["ann", "5", "kg"], (1, "named", 1): ["5", "kg", "ohio"], (1, "plain", 0): ["5", "kg"], (1, "plain", 1): ["5", "kg"],
+        (2, "named", 0): ["7"], (2, "named", 1): ["7"], (2, "plain", 0): ["7"], (2, "plain", 1): ["7"],
+    }
+    assert rows[2, "named", 0][0] == rows[2, "plain", 0][0] != rows[1, "plain", 0][0] != rows[1, "named", 0][0]
+
+
+def test_documents_are_searched_in_compiled_code(spark, monkeypatch):
+    """Functions over arrays are interpreted for every window, which takes most of the time on large tables."""
+    plans = {}
+
+    def saved(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return tables.saved(df, name)
+
+    monkeypatch.setattr(decontamination, "saved", saved)
+    item = "How many of the 12 red apples does Ann keep for her brother Bob when she gives 5 away?"
+    docs = spark.createDataFrame([(1, item)], "doc_id long, text string")
+    assert leaked_items(docs, docs.withColumnRenamed("doc_id", "item_id")).count() == 1
+    assert "lambda" not in plans["suspect-documents"]
+
+
 def test_leaks_of_short_items(spark):
     texts = ["So what is it? CAPITAL of France? Paris.", "the capital of Spain", "Parisian", None, "x " * 100_000 + "paris"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
