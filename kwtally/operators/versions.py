@@ -28,17 +28,16 @@ def changed_lines(corpus: DataFrame, versions: DataFrame, keywords: Iterable[str
     """
     words = F.array(*map(F.lit, keyword_list(keywords)))
     hits = F.size(F.filter(F.transform(token_pieces("line"), F.lower), lambda token: F.array_contains(words, token)))
-    lines = corpus.where("line is not null").dropDuplicates(list(LINE_KEY)).groupBy("path", "line").agg(F.count("*").alias("times"))
+    lines = corpus.where("line is not null").dropDuplicates(list(LINE_KEY))
     replaced = versions.where("previous_path is not null")
     # A page's lines belong to its own version, and as what was there before to the next one.
     roles = replaced.select(F.col("path").alias("version"), "path", F.lit(True).alias("is_new")).unionByName(
         replaced.select(F.col("path").alias("version"), F.col("previous_path").alias("path"), F.lit(False).alias("is_new"))
     )
-    total = lambda new: F.sum(F.when(F.col("is_new") == new, F.col("times")).otherwise(0))
     return (
         lines.join(roles, "path")
         .groupBy("version", "line")
-        .agg(total(True).alias("now"), total(False).alias("before"))
+        .agg(F.count_if("is_new").alias("now"), F.count_if(~F.col("is_new")).alias("before"))
         .select(F.col("version").alias("path"), "line", hits.cast("long").alias("hits"), "now", "before")
     )
 

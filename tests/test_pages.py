@@ -12,6 +12,7 @@ import pytest
 import model
 from kwtally.operators.bursts import best_periods
 from kwtally.operators.placement import visible_text
+from kwtally.operators.versions import changed_lines
 from kwtally.plans import corpus_queries, keyword_list_queries, page_queries
 
 
@@ -84,6 +85,19 @@ def test_version_changes(spark, data_dir):
     assert rows(page_queries.page_version_changes(spark, data_dir)) == want
 
 
+def test_changed_lines_of_odd_rows(spark):
+    found = [("a", 0, "x"), ("a", 0, "x"), ("a", 2, "x"), ("a", 4, None), ("b", 0, "x"), ("b", 2, ""), ("b", 3, "Sports")]
+    lines = spark.createDataFrame(found + [("unlisted", 0, "x"), (None, 0, "x")], "path string, offset long, line string")
+    # b is listed twice, and the second time replaces itself; c has no lines.
+    listed = [("e", "a", None), ("e", "b", "a"), ("e", "b", "b"), ("e", "c", "b")]
+    changes = changed_lines(lines, spark.createDataFrame(listed, "entity string, path string, previous_path string"))
+    assert rows(changes) == {
+        ("b", "x", 0, 2, 3), ("b", "", 0, 2, 1), ("b", "Sports", 1, 2, 1),
+        ("c", "x", 0, 0, 1), ("c", "", 0, 0, 1), ("c", "Sports", 1, 0, 1),
+    }
+    assert rows(changed_lines(lines.limit(0), spark.createDataFrame(listed, "entity string, path string, previous_path string"))) == set()
+
+
 def test_top_tokens(spark, data_dir):
     counts = defaultdict(Counter)
     for _, _, entity, line in model.lines(data_dir):

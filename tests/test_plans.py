@@ -2,6 +2,7 @@
 
 import os
 
+from kwtally.operators.versions import changed_lines
 from kwtally.plans import corpus_queries as Q
 
 
@@ -36,3 +37,9 @@ def test_counting_shuffles_hits_once(spark, sf_small):
     # The line-keyed spread of the small scan, then the final (entity, keyword) aggregation:
     # removing copies of a line needs no exchange of its own.
     assert plan.count("Exchange hashpartitioning") == 2, plan
+
+
+def test_changed_lines_shuffle_the_text_twice(spark, sf_small):
+    pages = spark.sql("select * from values ('e', 'a', null), ('e', 'b', 'a') as t(entity, path, previous_path)")
+    # Once to remove copies, and once to bring the versions of a line together.
+    assert _plan(changed_lines(Q.lines(spark, sf_small), pages)).count("Exchange hashpartitioning") == 2
