Divide the ranking reports of many runs among tasks

Symptom: rank_job spent most of its time in a single task that wrote the reports of all runs, while the other cores had nothing to do.
Evidence: On 100,369 report lines one task wrote about 1,300 files in 6.2 s, out of 9 s for the whole job. Reports are small, so Spark joined their partitions by size, although creating the files is what takes time.
Fix: The number of tasks now follows the number of runs, about 100 for each task. Every run still gets one sorted file.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 415 -> 444 s, shuffle 0.12 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 52 -> 4 s, peak JVM execution memory of a task 71 -> 69 MB; at 6 GB of input CPU 1600 -> 1562 s, shuffle 0.74 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 166 -> 4 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 1 GB of input CPU 420 -> 492 s, shuffle 0.12 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 51 -> 5 s, peak JVM execution memory of a task 71 -> 69 MB.

@@ -10,6 +10,7 @@ does not force a rescan.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ from kwtally.sources.reports import (
 )
 from kwtally.sources.storage import checkpoint_dir
 
+# How many runs' reports one task writes, on average. Each is a file, which takes longer to create than to fill.
+REPORTS_PER_TASK = 100
+
 
 def _counts(corpus: DataFrame, keywords: Iterable[str] | None) -> DataFrame:
     checkpoint_dir(corpus.sparkSession)
@@ -106,6 +110,8 @@ def rank_runs(report_lines: DataFrame, ranking_path: str, failures_path: str, k:
     ranking, failures = ranked_runs(report_lines, k)
     ranking = ranking.checkpoint(eager=True)
     failures.write.mode("errorifexists").parquet(failures_path)
-    lines = ranking.repartition("run").sortWithinPartitions("run", "keyword", "rnk")
+    # Without a number, Spark would join partitions by their few bytes until one task writes all files.
+    tasks = max(1, ceil(ranking.select("run").distinct().count() / REPORTS_PER_TASK))
+    lines = ranking.repartition(tasks, "run").sortWithinPartitions("run", "keyword", "rnk")
     lines.select("run", ranking_line().alias("value")).write.mode("errorifexists").partitionBy("run").text(ranking_path)
     return ranking

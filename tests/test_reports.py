@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kwtally.plans import report_queries
+from kwtally.plans.jobs import rank_runs
 from kwtally.sources.reports import (
     counts_report_scan,
     counts_report_sink,
@@ -123,8 +124,6 @@ def test_read_counts_report_folder(spark, workdir):
 
 
 def test_rank_runs_writes_one_sorted_report_per_sound_run(spark, workdir):
-    from kwtally.plans.jobs import rank_runs
-
     # Made-up saved reports: r/run-1 and s/run-1 are sound, run-2 holds a malformed line.
     rows = [
         ("file:/r/run-1/part-r-00000", 0, "A:sports\t3"),
@@ -157,6 +156,19 @@ def test_rank_runs_writes_one_sorted_report_per_sound_run(spark, workdir):
     ]
 
 
+def test_rank_runs_divides_many_reports_among_tasks(spark, workdir):
+    lines = spark.range(250).selectExpr("concat('r/run-', id, '/part-0') path", "0L offset", "'A:sports\t3' value")
+    assert rank_runs(lines, f"{workdir}/rankings", f"{workdir}/failed").count() == 250
+    files = [os.path.basename(f) for f in glob.glob(f"{workdir}/rankings/run=*/part-*")]
+    assert len(files) == 250 and len({f.split("-")[1] for f in files}) == 3
+
+
+def test_rank_runs_without_lines(spark, workdir):
+    lines = spark.createDataFrame([("r/run-1/part-0", 0, "")], "path string, offset long, value string")
+    assert rank_runs(lines, f"{workdir}/rankings", f"{workdir}/failed").count() == 0
+    assert glob.glob(f"{workdir}/rankings/run=*") == []
+
+
 def test_single_file_is_in_order(spark, workdir):
     counts = spark.range(20_000).selectExpr("cast(id * 7919 % 20000 as string) entity", "'k' keyword", "id cnt").repartition(9)
     counts_report_sink(counts, f"{workdir}/report", single_file=True)
