Rank a large run's keywords in several tasks

Symptom: In rank_job, all lines of one run were ranked in a single task, however large the run was.
Evidence: On 4,014,760 report lines, a fifth of them in one run, the longest ranking task took 9.5 s against a median of 0.7 s and used 151 MB. Runs with malformed lines were left out first, which brought each run's lines together.
Fix: Lines are dealt out by run and keyword and ranked first; failed runs are then left out of the few ranked rows. A single keyword of a run still meets in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 415 -> 444 s, shuffle 0.12 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 52 -> 4 s, peak JVM execution memory of a task 71 -> 69 MB; at 6 GB of input CPU 1600 -> 1562 s, shuffle 0.74 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 166 -> 4 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 1 GB of input CPU 420 -> 492 s, shuffle 0.12 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 51 -> 5 s, peak JVM execution memory of a task 71 -> 69 MB.

@@ -96,13 +96,11 @@ def ranked_runs(report_lines_df: DataFrame, k: int = 3) -> tuple[DataFrame, Data
     """
     parsed = parse_report_lines(report_lines_df)
     failures = validate_reports(parsed)
-    good = parsed.where(F.col("reason").isNull()).join(
-        failures.select("run").distinct(), "run", "left_anti"
-    )
-    ranking = top_k(good, ["run", "keyword"], [F.desc("cnt"), "entity"], k).select(
-        "run", "keyword", "rnk", "entity", "cnt"
-    )
-    return ranking, failures
+    # A large run's keywords are ranked in several tasks. Leaving out failed runs first would bring all its lines together.
+    good = parsed.where(F.col("reason").isNull()).repartition("run", "keyword")
+    best = top_k(good, ["run", "keyword"], [F.desc("cnt"), "entity"], k)
+    ranking = best.join(failures.select("run").distinct(), "run", "left_anti")
+    return ranking.select("run", "keyword", "rnk", "entity", "cnt"), failures
 
 
 def report_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 
 from kwtally.operators.versions import changed_lines
 from kwtally.plans import corpus_queries as Q
+from kwtally.plans.report_queries import ranked_runs, report_lines
 
 
 def _plan(df):
@@ -43,3 +44,8 @@ def test_changed_lines_shuffle_the_text_twice(spark, sf_small):
     pages = spark.sql("select * from values ('e', 'a', null), ('e', 'b', 'a') as t(entity, path, previous_path)")
     # Once to remove copies, and once to bring the versions of a line together.
     assert _plan(changed_lines(Q.lines(spark, sf_small), pages)).count("Exchange hashpartitioning") == 2
+
+
+def test_runs_are_ranked_before_failed_ones_are_left_out(spark, sf_small):
+    plan = _plan(ranked_runs(report_lines(spark, sf_small))[0])
+    assert plan.index("LeftAnti") < plan.index("Window")

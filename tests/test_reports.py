@@ -163,6 +163,13 @@ def test_rank_runs_divides_many_reports_among_tasks(spark, workdir):
     assert len(files) == 250 and len({f.split("-")[1] for f in files}) == 3
 
 
+def test_lines_of_unknown_files_are_ranked(spark):
+    # Made-up lines: one file isn't known, and r holds a malformed line.
+    found = [(None, 0, "A:sports\t3"), ("r/part-0", 0, "B:sports\t5"), ("r/part-0", 9, "broken")]
+    ranking, failures = report_queries.ranked_runs(spark.createDataFrame(found, "path string, offset long, value string"))
+    assert [tuple(r) for r in ranking.collect()] == [("", "sports", 1, "A", 3)] and failures.count() == 1
+
+
 def test_rank_runs_without_lines(spark, workdir):
     lines = spark.createDataFrame([("r/run-1/part-0", 0, "")], "path string, offset long, value string")
     assert rank_runs(lines, f"{workdir}/rankings", f"{workdir}/failed").count() == 0
